@@ -36,21 +36,25 @@ def scan_core_claims(core_medical_claim: DataFrame) -> DataFrame:
         "claim_id", "paid_amount", "claim_line_start_date", "claim_start_date")
 
 
-def scan_input_medical(medical_claim: DataFrame) -> DataFrame:
-    """Raw medical lines: series keys, service date, types and the 17 code fields."""
-    require_columns(medical_claim, "medical_claim")
+def scan_input_medical(medical_claim: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw medical lines: series keys, service date, types and the 17 code fields.
+
+    ``extra`` names further columns to carry (such as ``ingest_datetime``).
+    """
+    require_columns(medical_claim, "medical_claim", REQUIRED_COLUMNS["medical_claim"] + extra)
     return medical_claim.select(
         "data_source", "payer", "plan",
         service_date("claim_line_start_date", "claim_start_date").alias("service_date"),
-        "claim_type", "drg_code_type", *MEDICAL_CODE_FIELDS)
+        "claim_type", "drg_code_type", *MEDICAL_CODE_FIELDS, *extra)
 
 
-def scan_input_pharmacy(pharmacy_claim: DataFrame) -> DataFrame:
+def scan_input_pharmacy(pharmacy_claim: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw pharmacy lines: series keys, dispensing (else paid) date and drug code."""
-    require_columns(pharmacy_claim, "pharmacy_claim")
+    require_columns(pharmacy_claim, "pharmacy_claim",
+                    REQUIRED_COLUMNS["pharmacy_claim"] + extra)
     return pharmacy_claim.select(
         "data_source", "payer", "plan",
-        service_date("dispensing_date", "paid_date").alias("service_date"), "ndc_code")
+        service_date("dispensing_date", "paid_date").alias("service_date"), "ndc_code", *extra)
 
 
 def scan_code_sets(terminology: DataFrame, provider: DataFrame,

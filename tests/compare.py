@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 from decimal import Decimal
@@ -10,16 +11,22 @@ import pandas as pd
 
 
 def _norm(value, digits: int):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, pd.Timestamp):
+        if value == value.normalize():
+            return value.date().isoformat()
+        return value.isoformat()
+    if isinstance(value, (datetime.datetime, datetime.date)):
+        if isinstance(value, datetime.datetime) and value.time() != datetime.time(0):
+            return value.isoformat()
+        return value.isoformat()[:10]
     if isinstance(value, float):
         if math.isnan(value):
             return None
         return round(value, digits)
     if isinstance(value, Decimal):
         return round(float(value), 2)
-    if isinstance(value, (pd.Timestamp,)):
-        return value.isoformat()
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _norm(value.item(), digits)
     if isinstance(value, bool):
