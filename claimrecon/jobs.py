@@ -39,7 +39,7 @@ from claimrecon.operators.validity import (
     field_observations as observations_of,
     status_counts as counts_of,
 )
-from claimrecon.plans import diagnostics
+from claimrecon.plans import build, diagnostics
 from claimrecon.plans.defaults import JOB_LATE_CUTOFF, JOB_PAYER_SELECTION, JOB_RUN_AT
 from claimrecon.plans.summary import monthly_summary as summary_job
 from claimrecon.plans.summary import summary_parts
@@ -48,8 +48,14 @@ from claimrecon.plans.validity import (
     mapping_validity_monthly as validity_job,
     weighted_statuses,
 )
-from claimrecon.schemas import MEDICAL_CODE_FIELDS, SERIES_KEYS, SUMMARY_GRAIN, VALIDITY_GRAIN
-from claimrecon.sources import scans
+from claimrecon.schemas import (
+    MAPPING_VALIDITY_DDL,
+    MEDICAL_CODE_FIELDS,
+    SERIES_KEYS,
+    SUMMARY_GRAIN,
+    VALIDITY_GRAIN,
+)
+from claimrecon.sources import scans, sinks
 from claimrecon.sources.tables import INPUT_TABLES, ClaimsTables
 
 
@@ -521,3 +527,24 @@ def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return checks.input_schema_check(spark, {name: t.table(name) for name in INPUT_TABLES})
 
+
+
+# ---------------------------------------------------------------- stored outputs
+
+
+def write_result_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly summary as data_quality.reconciliation__monthly_summary; read it back."""
+    stored = sinks.write_result_table(_summary(spark, folder), sinks.SUMMARY_TABLE)
+    return spark.table(stored.qualified)
+
+
+def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export mapping validity as header CSV to a new shared folder; read the files back."""
+    out = sinks.work_folder(spark, "exports", sinks.VALIDITY_TABLE)
+    sinks.export_result_csv(_validity(spark, folder), out)
+    return sinks.import_result_csv(spark, out, MAPPING_VALIDITY_DDL)
+
+
+def reconciliation_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild both stored outputs; one row per table with the rows stored."""
+    return build.reconciliation_build(spark, _tables(spark, folder), JOB_RUN_AT)
