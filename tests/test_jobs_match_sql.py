@@ -1,0 +1,110 @@
+"""Every packaged job against its reference SQL, row for row.
+
+Runs over the smallest scale and over the odd tables (NULL keys, repeated
+rows, repeated keys, blank spellings), where the tricky rules bite.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from claimrecon import jobs
+from claimrecon.plans import checks_sql as C
+from claimrecon.plans import summary_sql as S
+from claimrecon.plans import validity_sql as V
+from compare import diff_multisets
+from conftest import duck_over
+
+CASES = {
+    "monthly_summary": (jobs.monthly_summary, S.MONTHLY_SUMMARY_SQL),
+    "monthly_summary_folded_keys": (jobs.monthly_summary_folded_keys,
+                                    S.MONTHLY_SUMMARY_FOLDED_KEYS_SQL),
+    "calendar_months": (jobs.calendar_months, S.CALENDAR_MONTHS_SQL),
+    "align_member_months": (jobs.align_member_months, S.ALIGN_MEMBER_MONTHS_SQL),
+    "align_core_claims": (jobs.align_core_claims, S.ALIGN_CORE_CLAIMS_SQL),
+    "enrolled_member_keys": (jobs.enrolled_member_keys, S.ENROLLED_MEMBER_KEYS_SQL),
+    "enrolled_claims": (jobs.enrolled_claims, S.ENROLLED_CLAIMS_SQL),
+    "member_month_counts": (jobs.member_month_counts, S.MEMBER_MONTH_COUNTS_SQL),
+    "claim_month_totals": (jobs.claim_month_totals, S.CLAIM_MONTH_TOTALS_SQL),
+    "claim_members": (jobs.claim_members, S.CLAIM_MEMBERS_SQL),
+    "members_with_claims": (jobs.members_with_claims, S.MEMBERS_WITH_CLAIMS_SQL),
+    "activity_months": (jobs.activity_months, S.ACTIVITY_MONTHS_SQL),
+    "month_bounds": (jobs.month_bounds, S.MONTH_BOUNDS_SQL),
+    "month_spine": (jobs.month_spine, S.MONTH_SPINE_SQL),
+    "fill_month_spine": (jobs.fill_month_spine, S.FILL_MONTH_SPINE_SQL),
+    "pct_members_with_claims": (jobs.pct_members_with_claims, S.PCT_MEMBERS_WITH_CLAIMS_SQL),
+    "claims_per_1000": (jobs.claims_per_1000, S.CLAIMS_PER_1000_SQL),
+    "pmpm_paid": (jobs.pmpm_paid, S.PMPM_PAID_SQL),
+    "avg_paid_per_claim": (jobs.avg_paid_per_claim, S.AVG_PAID_PER_CLAIM_SQL),
+    "normalize_year_month": (jobs.normalize_year_month, S.NORMALIZE_YEAR_MONTH_SQL),
+    "zero_fill": (jobs.zero_fill, S.ZERO_FILL_SQL),
+    "run_stamp": (jobs.run_stamp, S.RUN_STAMP_SQL),
+    "scan_member_months": (jobs.scan_member_months, S.SCAN_MEMBER_MONTHS_SQL),
+    "scan_core_claims": (jobs.scan_core_claims, S.SCAN_CORE_CLAIMS_SQL),
+    "filter_series": (jobs.filter_series, S.FILTER_SERIES_SQL),
+    "summary_trend": (jobs.summary_trend, S.SUMMARY_TREND_SQL),
+    "summary_totals": (jobs.summary_totals, S.SUMMARY_TOTALS_SQL),
+    "summary_month_over_month": (jobs.summary_month_over_month,
+                                 S.SUMMARY_MONTH_OVER_MONTH_SQL),
+    "gap_months": (jobs.gap_months, S.GAP_MONTHS_SQL),
+    "unenrolled_claims_monthly": (jobs.unenrolled_claims_monthly,
+                                  S.UNENROLLED_CLAIMS_MONTHLY_SQL),
+    "mapping_validity_monthly": (jobs.mapping_validity_monthly,
+                                 V.MAPPING_VALIDITY_MONTHLY_SQL),
+    "mapping_validity_deduped_code_sets": (jobs.mapping_validity_deduped_code_sets,
+                                           V.MAPPING_VALIDITY_DEDUPED_CODE_SETS_SQL),
+    "status_counts": (jobs.status_counts, V.STATUS_COUNTS_SQL),
+    "field_observations": (jobs.field_observations, V.FIELD_OBSERVATIONS_SQL),
+    "mapping_status": (jobs.mapping_status, V.MAPPING_STATUS_SQL),
+    "validate_drg_code": (jobs.validate_drg_code, V.VALIDATE_DRG_CODE_SQL),
+    "validate_place_of_service_code": (jobs.validate_place_of_service_code,
+                                       V.VALIDATE_PLACE_OF_SERVICE_CODE_SQL),
+    "validate_billing_npi": (jobs.validate_billing_npi, V.VALIDATE_BILLING_NPI_SQL),
+    "validate_ndc_code": (jobs.validate_ndc_code, V.VALIDATE_NDC_CODE_SQL),
+    "valid_rate_applicable": (jobs.valid_rate_applicable, V.VALID_RATE_APPLICABLE_SQL),
+    "align_input_medical": (jobs.align_input_medical, V.ALIGN_INPUT_MEDICAL_SQL),
+    "align_input_pharmacy": (jobs.align_input_pharmacy, V.ALIGN_INPUT_PHARMACY_SQL),
+    "service_date": (jobs.service_date, V.SERVICE_DATE_SQL),
+    "scan_input_medical": (jobs.scan_input_medical, V.SCAN_INPUT_MEDICAL_SQL),
+    "scan_input_pharmacy": (jobs.scan_input_pharmacy, V.SCAN_INPUT_PHARMACY_SQL),
+    "scan_code_sets": (jobs.scan_code_sets, V.SCAN_CODE_SETS_SQL),
+    "missing_code": (jobs.missing_code, V.MISSING_CODE_SQL),
+    "field_applicability": (jobs.field_applicability, V.FIELD_APPLICABILITY_SQL),
+    "code_lookup": (jobs.code_lookup, V.CODE_LOOKUP_SQL),
+    "typed_code_lookup": (jobs.typed_code_lookup, V.TYPED_CODE_LOOKUP_SQL),
+    "validity_trend": (jobs.validity_trend, V.VALIDITY_TREND_SQL),
+    "validity_totals": (jobs.validity_totals, V.VALIDITY_TOTALS_SQL),
+    "validity_month_over_month": (jobs.validity_month_over_month,
+                                  V.VALIDITY_MONTH_OVER_MONTH_SQL),
+    "top_invalid_codes": (jobs.top_invalid_codes, V.TOP_INVALID_CODES_SQL),
+    "check_rate_bounds": (jobs.check_rate_bounds, V.CHECK_RATE_BOUNDS_SQL),
+    "late_arrival_restatement": (jobs.late_arrival_restatement,
+                                 V.LATE_ARRIVAL_RESTATEMENT_SQL),
+    "check_not_null": (jobs.check_not_null, C.CHECK_NOT_NULL_SQL),
+    "check_unique_grain": (jobs.check_unique_grain, C.CHECK_UNIQUE_GRAIN_SQL),
+    "output_checks": (jobs.output_checks, C.OUTPUT_CHECKS_SQL),
+    "summary_validity_scorecard": (jobs.summary_validity_scorecard,
+                                   C.SUMMARY_VALIDITY_SCORECARD_SQL),
+    "undated_claim_lines": (jobs.undated_claim_lines, C.UNDATED_CLAIM_LINES_SQL),
+    "write_result_table": (jobs.write_result_table, S.MONTHLY_SUMMARY_SQL),
+    "export_result_csv": (jobs.export_result_csv, V.MAPPING_VALIDITY_MONTHLY_SQL),
+}
+
+FOLDERS = ("sf0.001", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    return path, duck_over(path)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, folder, name):
+    path, con = folder
+    job, sql = CASES[name]
+    actual = job(spark, path).toPandas()
+    expected = con.execute(sql).df()
+    assert diff_multisets(actual, expected) == ""
