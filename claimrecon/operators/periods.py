@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrecon.functions.columns import normalize_year_month, service_date, zero_fill
-from claimrecon.operators.sizing import broadcast_if_small
+from claimrecon.operators.sizing import fits
 from claimrecon.schemas import SERIES_KEYS, require_columns
 
 # A daily calendar of three centuries still has under 110,000 rows.
@@ -26,11 +26,21 @@ def calendar_months(calendar: DataFrame) -> DataFrame:
             .select("year_month_int", "year_month").distinct())
 
 
+def _small_calendar(calendar: DataFrame) -> bool:
+    # Days bound months too, so one count of the daily table covers both.
+    return fits(calendar, CALENDAR_BROADCAST_ROWS)
+
+
+def _month_list(calendar: DataFrame) -> DataFrame:
+    months = calendar_months(calendar)
+    return F.broadcast(months) if _small_calendar(calendar) else months
+
+
 def calendar_days(calendar: DataFrame) -> DataFrame:
     """The calendar reduced to the day-to-month mapping, checked for broadcast."""
     require_columns(calendar, "calendar")
     days = calendar.select("full_date", "year_month_int", "year_month")
-    return broadcast_if_small(days, CALENDAR_BROADCAST_ROWS)
+    return F.broadcast(days) if _small_calendar(calendar) else days
 
 
 def attach_month(lines: DataFrame, calendar: DataFrame, date: Column | str) -> DataFrame:
@@ -51,7 +61,7 @@ def align_member_months(member_months: DataFrame, calendar: DataFrame) -> DataFr
     Output: series keys, ``person_id``, ``year_month_int`` and the calendar's
     ``year_month`` label. Repeated rows are kept: each counts as a member month.
     """
-    months = broadcast_if_small(calendar_months(calendar), CALENDAR_BROADCAST_ROWS)
+    months = _month_list(calendar)
     mm = member_months.select(*SERIES_KEYS, "person_id",
                               normalize_year_month("year_month").alias("year_month_int"))
     return (mm.join(months, "year_month_int", "inner")
@@ -95,9 +105,8 @@ def month_spine(bounds: DataFrame, calendar: DataFrame) -> DataFrame:
     compared with every month, which is linear in series times months, the
     size of the output itself.
     """
-    months = calendar_months(calendar).select(
+    months = _month_list(calendar).select(
         F.col("year_month_int").alias("_month"), F.col("year_month").alias("_label"))
-    months = broadcast_if_small(months, CALENDAR_BROADCAST_ROWS)
     cond = F.col("_month").between(F.col("min_year_month_int"), F.col("max_year_month_int"))
     return bounds.join(months, cond, "inner").select(
         *SERIES_KEYS, F.col("_month").alias("year_month_int"), F.col("_label").alias("year_month"))

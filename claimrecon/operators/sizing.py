@@ -8,15 +8,24 @@ under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Row bounds already proven, per DataFrame object: a job that consults the same
+# reference table several times counts it once.
+_PROVEN: weakref.WeakKeyDictionary[DataFrame, dict[int, bool]] = weakref.WeakKeyDictionary()
+
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than that plus one."""
     if max_rows <= 0:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    known = _PROVEN.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -38,3 +47,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarsely split input over every core before heavy per-row work.
+
+    A large input already arrives in many splits and is returned unchanged.
+    An input with fewer partitions than the cluster's default parallelism
+    (a few big files, single row groups) is round-robin repartitioned, so the
+    work that follows runs in parallel instead of in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

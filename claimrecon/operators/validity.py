@@ -91,16 +91,28 @@ def field_observations(medical_lines: DataFrame | None, pharmacy_lines: DataFram
     return out
 
 
+def code_set_sizes(listed: DataFrame, wanted: set[str]) -> dict[str, int]:
+    """Rows per wanted code set, collected as one small row per set.
+
+    ``listed`` may be the raw listing ``(code_set, code)`` or the counted list;
+    raw rows bound the distinct codes from above, so either is a safe size.
+    """
+    return {r["code_set"]: r["rows"] for r in
+            listed.where(F.col("code_set").isin(sorted(wanted)))
+            .groupBy("code_set").agg(F.count(F.lit(1)).alias("rows")).collect()}
+
+
 def split_code_sets(code_counts: DataFrame, wanted: set[str],
-                    max_broadcast_codes: int = MAX_BROADCAST_CODES) -> tuple[list[str], list[str]]:
+                    max_broadcast_codes: int = MAX_BROADCAST_CODES,
+                    sizes: dict[str, int] | None = None) -> tuple[list[str], list[str]]:
     """Split the wanted sets into (broadcast, shuffled) by their row counts.
 
-    Sizing collects one row per code set; sets are taken smallest first until
-    the broadcast bound would be exceeded.
+    Sets are taken smallest first until the broadcast bound would be
+    exceeded; the rest are looked up with a shuffle.
     """
-    sizes = {r["code_set"]: r["rows"] for r in
-             code_counts.where(F.col("code_set").isin(sorted(wanted)))
-             .groupBy("code_set").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    if sizes is None:
+        sizes = code_set_sizes(code_counts, wanted)
+    sizes = {k: v for k, v in sizes.items() if k in wanted}
     small, large, total = [], [], 0
     for name in sorted(sizes, key=lambda n: (sizes[n], n)):
         if total + sizes[name] <= max_broadcast_codes:
@@ -111,7 +123,7 @@ def split_code_sets(code_counts: DataFrame, wanted: set[str],
     return small, large
 
 
-def _wanted_sets(rules: tuple[FieldRule, ...]) -> set[str]:
+def wanted_sets(rules: tuple[FieldRule, ...]) -> set[str]:
     out: set[str] = set()
     for r in rules:
         out.update(DRG_CODE_SETS.values() if r.code_set is None else {r.code_set})
@@ -121,14 +133,15 @@ def _wanted_sets(rules: tuple[FieldRule, ...]) -> set[str]:
 def classify(observations: DataFrame, code_counts: DataFrame, rules: tuple[FieldRule, ...],
              group: tuple[str, ...] = OBSERVATION_KEYS,
              max_broadcast_codes: int = MAX_BROADCAST_CODES,
-             keep_code: bool = False) -> DataFrame:
+             keep_code: bool = False, sizes: dict[str, int] | None = None) -> DataFrame:
     """Weighted statuses: ``group``, ``field_name``, ``mapping_status``, ``weight``.
 
     ``weight`` is how many observations a row stands for (code-set listings
     included). Rows may be pre-aggregated; sum ``weight`` to count. With
-    ``keep_code`` the code value is carried as ``code``.
+    ``keep_code`` the code value is carried as ``code``. ``sizes`` (rows per
+    code set) may be given to skip sizing the sets again.
     """
-    small, large = split_code_sets(code_counts, _wanted_sets(rules), max_broadcast_codes)
+    small, large = split_code_sets(code_counts, wanted_sets(rules), max_broadcast_codes, sizes)
     key = ["code_set", "code"]
     obs = observations
     if small:

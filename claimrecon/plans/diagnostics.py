@@ -15,7 +15,6 @@ from claimrecon.functions.columns import missing_code as is_missing
 from claimrecon.functions.columns import ratio, service_date
 from claimrecon.operators.enrollment import JOIN_KEYS, enrollment_keys, with_blank_keys
 from claimrecon.operators.periods import (
-    CALENDAR_BROADCAST_ROWS,
     align_core_claims,
     align_lines,
     align_member_months,
@@ -139,7 +138,6 @@ def undated_claim_lines(core_claims: DataFrame, medical_claim: DataFrame,
     """Per table and series: lines, lines without a date, lines dated off the calendar."""
     days = calendar_days(calendar).select(F.col("full_date").alias("_d"),
                                           F.lit(True).alias("_on_calendar"))
-    days = broadcast_if_small(days, CALENDAR_BROADCAST_ROWS)
 
     def tally(df: DataFrame, table: str, primary: str, fallback: str) -> DataFrame:
         dated = df.select(*SERIES_KEYS, service_date(primary, fallback).alias("_d"))

@@ -15,15 +15,23 @@ from pyspark.sql import DataFrame
 from claimrecon.functions.metrics import run_stamp, with_validity_rates
 from claimrecon.operators.periods import align_lines
 from claimrecon.operators.rules import FIELD_RULES, MEDICAL, PHARMACY, FieldRule
+from claimrecon.operators.sizing import spread
 from claimrecon.operators.validity import (
     MAX_BROADCAST_CODES,
     OBSERVATION_KEYS,
     classify,
+    code_set_sizes,
     field_observations,
     status_counts,
+    wanted_sets,
 )
 from claimrecon.schemas import MAPPING_VALIDITY_DDL, project_output
-from claimrecon.sources.scans import scan_code_sets, scan_input_medical, scan_input_pharmacy
+from claimrecon.sources.scans import (
+    listed_codes,
+    scan_code_sets,
+    scan_input_medical,
+    scan_input_pharmacy,
+)
 
 
 @dataclass(frozen=True)
@@ -42,9 +50,10 @@ def dated_lines(inputs: ValidityInputs, rules: tuple[FieldRule, ...]
     """Scanned medical and pharmacy lines with their calendar month; undated lines drop."""
     medical = pharmacy = None
     if any(r.source == MEDICAL for r in rules) and inputs.medical_claim is not None:
-        medical = align_lines(scan_input_medical(inputs.medical_claim), inputs.calendar)
+        medical = align_lines(spread(scan_input_medical(inputs.medical_claim)), inputs.calendar)
     if any(r.source == PHARMACY for r in rules) and inputs.pharmacy_claim is not None:
-        pharmacy = align_lines(scan_input_pharmacy(inputs.pharmacy_claim), inputs.calendar)
+        pharmacy = align_lines(spread(scan_input_pharmacy(inputs.pharmacy_claim)),
+                               inputs.calendar)
     return medical, pharmacy
 
 
@@ -56,8 +65,9 @@ def weighted_statuses(inputs: ValidityInputs, rules: tuple[FieldRule, ...] = FIE
     medical, pharmacy = dated_lines(inputs, rules)
     observations = field_observations(medical, pharmacy, rules)
     codes = scan_code_sets(inputs.terminology, inputs.provider, dedupe=dedupe_code_sets)
+    sizes = code_set_sizes(listed_codes(inputs.terminology, inputs.provider), wanted_sets(rules))
     return classify(observations, codes, rules, OBSERVATION_KEYS, max_broadcast_codes,
-                    keep_code=keep_code)
+                    keep_code=keep_code, sizes=sizes)
 
 
 def validity_counts(inputs: ValidityInputs, rules: tuple[FieldRule, ...] = FIELD_RULES,

@@ -57,6 +57,14 @@ def scan_input_pharmacy(pharmacy_claim: DataFrame, extra: tuple[str, ...] = ())
         service_date("dispensing_date", "paid_date").alias("service_date"), "ndc_code", *extra)
 
 
+def listed_codes(terminology: DataFrame, provider: DataFrame) -> DataFrame:
+    """Every listing ``(code_set, code)``: terminology rows plus one per provider npi."""
+    require_columns(terminology, "terminology")
+    require_columns(provider, "provider")
+    return terminology.select("code_set", "code").unionByName(
+        provider.select(F.lit(PROVIDER_CODE_SET).alias("code_set"), F.col("npi").alias("code")))
+
+
 def scan_code_sets(terminology: DataFrame, provider: DataFrame,
                    dedupe: bool = False) -> DataFrame:
     """All code sets as one long list ``(code_set, code, n)``.
@@ -67,10 +75,7 @@ def scan_code_sets(terminology: DataFrame, provider: DataFrame,
     exactly as stored and NULL codes are left out. Code sets are reference
     data of bounded size; grouping them is a small shuffle.
     """
-    require_columns(terminology, "terminology")
-    require_columns(provider, "provider")
-    listed = terminology.select("code_set", "code").unionByName(
-        provider.select(F.lit(PROVIDER_CODE_SET).alias("code_set"), F.col("npi").alias("code")))
+    listed = listed_codes(terminology, provider)
     counts = listed.where(F.col("code").isNotNull()).groupBy("code_set", "code").agg(
         F.count(F.lit(1)).alias("n"))
     if dedupe:
