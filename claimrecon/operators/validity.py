@@ -133,21 +133,30 @@ def wanted_sets(rules: tuple[FieldRule, ...]) -> set[str]:
 def classify(observations: DataFrame, code_counts: DataFrame, rules: tuple[FieldRule, ...],
              group: tuple[str, ...] = OBSERVATION_KEYS,
              max_broadcast_codes: int = MAX_BROADCAST_CODES,
-             keep_code: bool = False, sizes: dict[str, int] | None = None) -> DataFrame:
+             keep_code: bool = False, sizes: dict[str, int] | None = None,
+             pre_aggregate_large: bool = True) -> DataFrame:
     """Weighted statuses: ``group``, ``field_name``, ``mapping_status``, ``weight``.
 
     ``weight`` is how many observations a row stands for (code-set listings
     included). Rows may be pre-aggregated; sum ``weight`` to count. With
     ``keep_code`` the code value is carried as ``code``. ``sizes`` (rows per
-    code set) may be given to skip sizing the sets again.
+    code set) may be given to skip sizing the sets again. A stream cannot
+    aggregate before its lookup, so ``pre_aggregate_large=False`` joins
+    large sets row by row (a shuffled stream-static join) instead.
     """
-    small, large = split_code_sets(code_counts, wanted_sets(rules), max_broadcast_codes, sizes)
+    wanted = wanted_sets(rules)
+    if sizes is None:
+        sizes = code_set_sizes(code_counts, wanted)
+    small, large = split_code_sets(code_counts, wanted, max_broadcast_codes, sizes)
     key = ["code_set", "code"]
     obs = observations
+    broadcastable = True
+    if not pre_aggregate_large and large:
+        small, large, broadcastable = small + large, [], False
     if small:
         small_codes = code_counts.where(F.col("code_set").isin(small)).select(
             *key, F.col("n").alias("_n_small"))
-        obs = obs.join(F.broadcast(small_codes), key, "left")
+        obs = obs.join(F.broadcast(small_codes) if broadcastable else small_codes, key, "left")
     else:
         obs = obs.withColumn("_n_small", F.lit(None).cast("bigint"))
     code_cols = ("code",) if keep_code else ()
