@@ -31,6 +31,7 @@ from claimrecon.operators.enrollment import (
 from claimrecon.operators.periods import (
     align_lines,
     calendar_months as months_of,
+    month_list,
 )
 from claimrecon.operators.rules import FIELD_RULES, rules_for
 from claimrecon.operators.validity import (
@@ -80,8 +81,7 @@ def _parts(spark: SparkSession, folder: str):
 
 
 def _with_month_label(df: DataFrame, calendar: DataFrame) -> DataFrame:
-    labels = F.broadcast(months_of(calendar))
-    return df.join(labels, "year_month_int", "inner")
+    return df.join(month_list(calendar), "year_month_int", "inner")
 
 
 # ---------------------------------------------------------------- monthly summary

@@ -5,12 +5,13 @@ the line's month. Series keys compare with NULL read as '' (``payer_k`` and
 ``plan_k`` below) while groups keep the exact spelling, so a series spelt
 both ways is reported under each spelling.
 
-Shuffle plan. Enrollment is hash-partitioned once on the five join keys
-``(data_source, payer_k, plan_k, person_id, year_month_int)`` and reduced to
-distinct keys with a row count in the same stage. Claim lines are shuffled
-once on the same keys for the join. Everything downstream aggregates to the
-series-month grain, combining map-side before it moves; only the distinct
-claim and person counts shuffle rows at claim or person grain.
+Shuffle plan. Enrollment is reduced to distinct person-month keys with a
+row count, combining map-side before its shuffle. Claim lines are shuffled
+once on the five join keys ``(data_source, payer_k, plan_k, person_id,
+year_month_int)``; NULL keys are filtered before that shuffle, since they
+can never match. Everything downstream aggregates to the series-month
+grain, combining map-side before it moves; only the distinct claim and
+person counts shuffle rows at claim or person grain.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ def enrollment_keys(aligned_member_months: DataFrame) -> DataFrame:
 
     Output: series keys, ``person_id``, ``year_month_int``, ``payer_k``,
     ``plan_k`` and ``enrollment_rows`` (how many enrollment rows, repeats
-    included, carry that key). Partitioned on ``JOIN_KEYS``. The month label
-    is left out: the spine supplies it, and the keys stay narrow.
+    included, carry that key). Rows are combined map-side before the
+    shuffle, so a hot key (repeated rows, or many rows without a person in
+    one series-month) reaches the shuffle as one row per task. The month
+    label is left out: the spine supplies it, and the keys stay narrow.
     """
-    keyed = (with_blank_keys(aligned_member_months).drop("year_month")
-             .repartition(*JOIN_KEYS))
+    keyed = with_blank_keys(aligned_member_months).drop("year_month")
     return keyed.groupBy(*SERIES_KEYS, "person_id", "year_month_int", "payer_k", "plan_k").agg(
         F.count(F.lit(1)).alias("enrollment_rows"))
 

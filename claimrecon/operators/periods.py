@@ -31,7 +31,8 @@ def _small_calendar(calendar: DataFrame) -> bool:
     return fits(calendar, CALENDAR_BROADCAST_ROWS)
 
 
-def _month_list(calendar: DataFrame) -> DataFrame:
+def month_list(calendar: DataFrame) -> DataFrame:
+    """Calendar months, hinted for broadcast when the calendar is proven small."""
     months = calendar_months(calendar)
     return F.broadcast(months) if _small_calendar(calendar) else months
 
@@ -61,7 +62,7 @@ def align_member_months(member_months: DataFrame, calendar: DataFrame) -> DataFr
     Output: series keys, ``person_id``, ``year_month_int`` and the calendar's
     ``year_month`` label. Repeated rows are kept: each counts as a member month.
     """
-    months = _month_list(calendar)
+    months = month_list(calendar)
     mm = member_months.select(*SERIES_KEYS, "person_id",
                               normalize_year_month("year_month").alias("year_month_int"))
     return (mm.join(months, "year_month_int", "inner")
@@ -105,7 +106,7 @@ def month_spine(bounds: DataFrame, calendar: DataFrame) -> DataFrame:
     compared with every month, which is linear in series times months, the
     size of the output itself.
     """
-    months = _month_list(calendar).select(
+    months = month_list(calendar).select(
         F.col("year_month_int").alias("_month"), F.col("year_month").alias("_label"))
     cond = F.col("_month").between(F.col("min_year_month_int"), F.col("max_year_month_int"))
     return bounds.join(months, cond, "inner").select(

@@ -205,6 +205,7 @@ def top_invalid_codes(weighted: DataFrame, k: int = 10) -> DataFrame:
         F.sum("weight").cast("bigint").alias("observations"))
     totals = per_code.groupBy("field_name").agg(F.sum("observations").alias("_field_total"))
     top = top_values(per_code, "field_name", "code", "observations", k)
+    # One total per checked field: a handful of rows.
     return top.join(F.broadcast(totals), "field_name").select(
         "field_name", F.col("rank").cast("int").alias("rank"), "code", "observations",
         ratio("observations", "_field_total").alias("share"))
