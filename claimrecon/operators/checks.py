@@ -75,34 +75,31 @@ def check_rate_bounds(validity: DataFrame) -> DataFrame:
 def output_checks(summary: DataFrame, validity: DataFrame) -> DataFrame:
     """The sixteen declared data tests with their violation counts.
 
-    Each output is read by one aggregation that tallies its not-null and
-    rate tests together, plus one grouping for its grain test.
+    Each output is read once: rows are grouped by the output's grain with
+    per-group tallies of NULLs and rate violations, and one global pass over
+    those groups yields every test of that output.
     """
-    def tally(df: DataFrame, table: str, required: tuple[str, ...], rates: bool) -> DataFrame:
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in required]
+    def tests(df: DataFrame, table: str, grain: tuple[str, ...], required: tuple[str, ...],
+              rates: bool) -> DataFrame:
+        tallies = [F.count(F.lit(1)).alias("_rows")]
+        tallies += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
         if rates:
-            aggs.append(F.count_if(rate_violation(df)).alias("rate_bounds"))
-        row = df.agg(*aggs)
-        names = [f"not_null:{c}" for c in required] + (["rate_bounds"] if rates else [])
-        pairs = F.array(*[F.struct(F.lit(n).alias("check_name"),
-                                   F.col(f"`{n}`").alias("violations")) for n in names])
-        return row.select(F.lit(table).alias("table_name"), F.inline(pairs))
-
-    def grain(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
-        dup = df.groupBy(*keys).count().where(F.col("count") > 1)
-        return dup.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("unique_grain").alias("check_name"),
-            "violations")
-
-    parts = [
-        grain(summary, "monthly_summary", SUMMARY_GRAIN),
-        tally(summary, "monthly_summary", SUMMARY_REQUIRED, rates=False),
-        grain(validity, "mapping_validity_monthly", VALIDITY_GRAIN),
-        tally(validity, "mapping_validity_monthly", VALIDITY_REQUIRED, rates=True),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            tallies.append(F.count_if(rate_violation(df)).alias("_rate"))
+        per_key = df.groupBy(*grain).agg(*tallies)
+        checks = [("unique_grain", F.count_if(F.col("_rows") > 1))]
+        checks += [(f"not_null:{c}", F.sum(f"_null_{c}")) for c in required]
+        if rates:
+            checks.append(("rate_bounds", F.sum("_rate")))
+        totals = per_key.agg(*[F.coalesce(expr, F.lit(0)).cast("bigint").alias(f"_{i}")
+                               for i, (_, expr) in enumerate(checks)])
+        pairs = F.array(*[F.struct(F.lit(name).alias("check_name"),
+                                   F.col(f"_{i}").alias("violations"))
+                          for i, (name, _) in enumerate(checks)])
+        return totals.select(F.lit(table).alias("table_name"), F.inline(pairs))
+
+    out = tests(summary, "monthly_summary", SUMMARY_GRAIN, SUMMARY_REQUIRED, rates=False)
+    out = out.unionByName(tests(validity, "mapping_validity_monthly", VALIDITY_GRAIN,
+                                VALIDITY_REQUIRED, rates=True))
     return out.withColumn("passed", F.col("violations") == 0)
 
 

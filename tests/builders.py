@@ -1,4 +1,7 @@
-"""Small input tables built inside tests, with the input schemas the jobs read."""
+"""Small input tables built inside tests, with the input schemas the jobs read.
+
+Every person, claim, payer and code in these tests is made up for the tests.
+"""
 
 from __future__ import annotations
 

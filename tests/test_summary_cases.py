@@ -1,5 +1,7 @@
 """Hand-derived cases for the monthly summary: dates, enrollment, blanks, gaps."""
 
+# People, claims, payers and codes below are made up for the tests.
+
 from __future__ import annotations
 
 from decimal import Decimal

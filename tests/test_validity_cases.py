@@ -1,11 +1,24 @@
 """Hand-derived cases for mapping validity: gates, blanks, typed DRG lookup, repeats."""
 
+# People, claims, payers and codes below are made up for the tests.
+
 from __future__ import annotations
 
 import pytest
 
-from builders import MEDICAL, PHARMACY, PROVIDER, TERMINOLOGY, calendar, medical_line, pharmacy_line
+from builders import (
+    CORE_CLAIMS,
+    MEDICAL,
+    MEMBER_MONTHS,
+    PHARMACY,
+    PROVIDER,
+    TERMINOLOGY,
+    calendar,
+    medical_line,
+    pharmacy_line,
+)
 from claimrecon.operators import checks, review
+from claimrecon.plans.summary import monthly_summary
 from claimrecon.plans.validity import mapping_validity_monthly
 
 RUN_AT = "2024-05-01 00:00:00+00:00"
@@ -164,3 +177,21 @@ def test_case_e_validity_totals(spark, cal):
     validity = run(spark, cal, case_c_medical(spark), case_c_pharmacy(spark), code_sets(spark))
     ndc = [r for r in review.validity_totals(validity).collect() if r.field_name == "ndc_code"]
     assert len(ndc) == 1 and ndc[0].claim_lines_total == 2 and ndc[0].valid_rate == 0.5
+
+
+def test_output_checks_tally_each_declared_test(spark, cal):
+    validity = run(spark, cal, case_c_medical(spark), case_c_pharmacy(spark), code_sets(spark))
+    broken = validity.unionByName(validity.where("field_name = 'hcpcs_code'")).selectExpr(
+        *[("case when field_name = 'drg_code' then -0.5 else null_rate end as null_rate"
+           if c == "null_rate" else c) for c in validity.columns])
+    summary = monthly_summary(
+        spark.createDataFrame([(None, "P", "G", "a", "202401")], MEMBER_MONTHS),
+        spark.createDataFrame([], CORE_CLAIMS), cal, RUN_AT)
+    result = {(r.table_name, r.check_name): (r.violations, r.passed)
+              for r in checks.output_checks(summary, broken).collect()}
+    assert len(result) == 16
+    assert result["mapping_validity_monthly", "unique_grain"] == (1, False)
+    assert result["mapping_validity_monthly", "rate_bounds"] == (1, False)
+    assert result["mapping_validity_monthly", "not_null:field_name"] == (0, True)
+    assert result["monthly_summary", "not_null:data_source"] == (1, False)
+    assert result["monthly_summary", "unique_grain"] == (0, True)
