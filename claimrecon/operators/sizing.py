@@ -8,6 +8,7 @@ under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
+import uuid
 import weakref
 
 from pyspark.sql import DataFrame
@@ -33,20 +34,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
     Column pruning gives each consumer of a shared intermediate its own
     projection, so Spark would otherwise scan and shuffle the inputs once per
-    consumer. A reliable checkpoint writes the rows once to the cluster's
-    shared checkpoint folder (``spark.checkpoint.dir``), keeps the hash
-    partitioning they were written with, and survives the loss of the
-    executors that computed them. Without a checkpoint folder the plan is
-    returned unchanged and recomputed per consumer.
+    consumer. The rows are written once as Parquet to a new folder under the
+    cluster's shared checkpoint folder (``spark.checkpoint.dir``) and read
+    back: consumers then scan compact columnar files (pruned to the columns
+    each needs, with real sizes for adaptive planning), and the data
+    survives the loss of the executors that computed it. Without a
+    checkpoint folder the plan is returned unchanged and recomputed per
+    consumer.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir()
+    if root is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{root.rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

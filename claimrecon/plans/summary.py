@@ -64,9 +64,9 @@ def summary_parts(member_months: DataFrame, core_claims: DataFrame, calendar: Da
     if fold_blanks:
         mm, cc = fold_blank_keys(mm), fold_blank_keys(cc)
     aligned_mm = align_member_months(mm, calendar)
-    keys = materialize(enrollment_keys(aligned_mm))
+    keys = materialize(enrollment_keys(aligned_mm), "enrollment_keys")
     aligned_claims = align_core_claims(cc, calendar)
-    enrolled = materialize(enrolled_claims(aligned_claims, keys))
+    enrolled = materialize(enrolled_claims(aligned_claims, keys), "enrolled_claims")
     member_counts = member_month_counts(keys)
     claim_totals = claim_month_totals(enrolled)
     with_claims = members_with_claims(enrolled)
