@@ -494,6 +494,12 @@ def late_arrival_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.late_arrival_restatement(_validity_inputs(t), JOB_LATE_CUTOFF)
 
 
+def provider_validity_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Code quality of medical lines per data source, billing provider and month."""
+    t = _tables(spark, folder)
+    return diagnostics.provider_validity_monthly(_validity_inputs(t))
+
+
 def undated_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return diagnostics.undated_claim_lines(t.core_medical_claim, t.medical_claim,

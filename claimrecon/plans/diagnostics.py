@@ -28,7 +28,7 @@ from claimrecon.operators.validity import (
     classify,
     field_observations,
 )
-from claimrecon.plans.validity import ValidityInputs
+from claimrecon.plans.validity import ValidityInputs, dated_lines
 from claimrecon.schemas import SERIES_KEYS
 from claimrecon.sources.scans import (
     scan_code_sets,
@@ -196,3 +196,37 @@ def late_arrival_restatement(inputs: ValidityInputs, cutoff: str,
 def ingested_before(cutoff: str, column: str = "ingest_datetime"):
     """Whether a raw line was ingested before ``cutoff`` (a missing stamp counts as late)."""
     return F.coalesce(F.col(column) < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+
+
+PROVIDER_GROUP = ("data_source", "billing_provider", "year_month_int", "year_month")
+
+
+def provider_validity_monthly(inputs: ValidityInputs,
+                              max_broadcast_codes: int = MAX_BROADCAST_CODES) -> DataFrame:
+    """Code quality of dated medical lines per data source, billing provider and month.
+
+    Sums the observations of all 17 medical fields by status, so feeds can
+    route code fixes to the provider that submits the lines. The grouping
+    combines map-side, so a provider that bills a large share of all lines
+    reaches the shuffle as one partial row per task.
+    """
+    rules = tuple(r for r in FIELD_RULES if r.source == "medical")
+    medical, _ = dated_lines(inputs, rules)
+    lines = medical.withColumn("billing_provider", F.col("billing_npi"))
+    obs = field_observations(lines, None, rules, keep=PROVIDER_GROUP)
+    codes = scan_code_sets(inputs.terminology, inputs.provider)
+    weighted = classify(obs, codes, rules, PROVIDER_GROUP, max_broadcast_codes)
+    w, st = F.col("weight"), F.col("mapping_status")
+    zero = F.lit(0).cast("bigint")
+    sums = weighted.groupBy(*PROVIDER_GROUP).agg(
+        F.sum(w).cast("bigint").alias("observations"),
+        F.sum(F.when(st != "not_applicable", w).otherwise(zero)).cast("bigint")
+        .alias("applicable_observations"),
+        F.sum(F.when(st == "valid", w).otherwise(zero)).cast("bigint")
+        .alias("valid_observations"),
+        F.sum(F.when(st == "invalid", w).otherwise(zero)).cast("bigint")
+        .alias("invalid_observations"),
+        F.sum(F.when(st == "null", w).otherwise(zero)).cast("bigint")
+        .alias("null_observations"))
+    return sums.withColumn("valid_rate_applicable",
+                           ratio("valid_observations", "applicable_observations"))

@@ -88,6 +88,8 @@ CASES = {
     "summary_validity_scorecard": (jobs.summary_validity_scorecard,
                                    C.SUMMARY_VALIDITY_SCORECARD_SQL),
     "undated_claim_lines": (jobs.undated_claim_lines, C.UNDATED_CLAIM_LINES_SQL),
+    "provider_validity_monthly": (jobs.provider_validity_monthly,
+                                  V.PROVIDER_VALIDITY_MONTHLY_SQL),
     "write_result_table": (jobs.write_result_table, S.MONTHLY_SUMMARY_SQL),
     "export_result_csv": (jobs.export_result_csv, V.MAPPING_VALIDITY_MONTHLY_SQL),
 }
