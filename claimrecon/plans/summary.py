@@ -40,6 +40,27 @@ def fold_blank_keys(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("payer", "plan")})
 
 
+MEASURE_KINDS = ("enrollment", "claims", "members_with_claims")
+
+
+def stage_monthly_measures(member_counts: DataFrame, claim_totals: DataFrame,
+                           with_claims: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the three series-month aggregates once, as one tagged table, and read them back.
+
+    The month spine and the fill both read these aggregates; staged, they
+    read a few small files instead of aggregating the large staged keys and
+    lines again. One write job covers all three.
+    """
+    tagged = [df.withColumn("kind", F.lit(kind)) for kind, df in
+              zip(MEASURE_KINDS, (member_counts, claim_totals, with_claims))]
+    staged = materialize(tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+                         .unionByName(tagged[2], allowMissingColumns=True), "monthly_measures")
+    parts = []
+    for kind, df in zip(MEASURE_KINDS, (member_counts, claim_totals, with_claims)):
+        parts.append(staged.where(F.col("kind") == kind).select(*df.columns))
+    return parts[0], parts[1], parts[2]
+
+
 @dataclass(frozen=True)
 class SummaryParts:
     """Intermediate results of the monthly summary, each a lazy DataFrame."""
@@ -67,9 +88,8 @@ def summary_parts(member_months: DataFrame, core_claims: DataFrame, calendar: Da
     keys = materialize(enrollment_keys(aligned_mm), "enrollment_keys")
     aligned_claims = align_core_claims(cc, calendar)
     enrolled = materialize(enrolled_claims(aligned_claims, keys), "enrolled_claims")
-    member_counts = member_month_counts(keys)
-    claim_totals = claim_month_totals(enrolled)
-    with_claims = members_with_claims(enrolled)
+    member_counts, claim_totals, with_claims = stage_monthly_measures(
+        member_month_counts(keys), claim_month_totals(enrolled), members_with_claims(enrolled))
     bounds = month_bounds(series_month_activity(member_counts, claim_totals))
     spine = month_spine(bounds, calendar)
     filled = fill_month_spine(spine, member_counts, claim_totals, with_claims)
