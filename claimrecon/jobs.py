@@ -541,7 +541,7 @@ def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 def write_result_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly summary as data_quality.reconciliation__monthly_summary; read it back."""
     stored = sinks.write_result_table(_summary(spark, folder), sinks.SUMMARY_TABLE)
-    return spark.table(stored.qualified)
+    return sinks.read_version(spark, stored)
 
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from claimrecon.sources.sinks import (
     SUMMARY_TABLE,
     VALIDITY_TABLE,
     StoredTable,
+    read_version,
     write_result_table,
 )
 from claimrecon.sources.tables import ClaimsTables
@@ -44,5 +45,5 @@ def reconciliation_build(spark: SparkSession, tables: ClaimsTables, run_at: str
         write_result_table(summary, SUMMARY_TABLE, prefix, database_location),
         write_result_table(validity, VALIDITY_TABLE, prefix, database_location),
     ]
-    report = [(t.schema_name, t.table_name, spark.table(t.qualified).count()) for t in stored]
+    report = [(t.schema_name, t.table_name, read_version(spark, t).count()) for t in stored]
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
