@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 import weakref
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Row bounds already proven, per DataFrame object: a job that consults the same
@@ -34,6 +34,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
+def scratch_root(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder as this session sees it, if any.
+
+    Classic sessions report the application's own subfolder of
+    ``spark.checkpoint.dir``; sessions without a SparkContext (Spark
+    Connect) read the setting itself.
+    """
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
@@ -48,7 +61,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     consumer.
     """
     spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir()
+    root = scratch_root(spark)
     if root is None:
         return df
     path = f"{root.rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
@@ -64,7 +77,12 @@ def spread(df: DataFrame) -> DataFrame:
     (a few big files, single row groups) is round-robin repartitioned, so the
     work that follows runs in parallel instead of in one task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
