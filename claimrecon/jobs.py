@@ -249,6 +249,12 @@ def unenrolled_claims_monthly(spark: SparkSession, folder: str) -> DataFrame:
                                                  t.calendar)
 
 
+def series_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """How each series family is spelt (NULL against '') in enrollment and claims."""
+    t = _tables(spark, folder)
+    return diagnostics.series_spellings(t.member_months, t.core_medical_claim)
+
+
 def approx_monthly_members(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return diagnostics.approx_monthly_members(t.member_months, t.calendar)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimrecon.functions.columns import blank_key
 from claimrecon.functions.columns import missing_code as is_missing
 from claimrecon.functions.columns import ratio, service_date
 from claimrecon.operators.enrollment import JOIN_KEYS, enrollment_keys, with_blank_keys
@@ -230,3 +231,47 @@ def provider_validity_monthly(inputs: ValidityInputs,
         .alias("null_observations"))
     return sums.withColumn("valid_rate_applicable",
                            ratio("valid_observations", "applicable_observations"))
+
+
+def series_spellings(member_months: DataFrame, core_claims: DataFrame) -> DataFrame:
+    """How each series family is spelt in enrollment and in curated claims.
+
+    A family is a data source with payer and plan compared NULL-as-''
+    (``payer_key``, ``plan_key``); its spellings are the exact (payer, plan)
+    values, which within a family differ only in NULL against ''. A family spelt more than
+    one way (NULL in one feed, '' in another) is reported under each
+    spelling by the monthly summary, with its rows repeated; this sizes that
+    effect before anyone folds blank keys. One pass over each input, combined
+    map-side per family.
+    """
+    def per_family(df: DataFrame, rows: str, spellings: str) -> DataFrame:
+        keyed = df.select("data_source", "payer", "plan", blank_key("payer").alias("payer_k"),
+                          blank_key("plan").alias("plan_k"),
+                          F.struct(F.col("payer").isNull().alias("payer_null"),
+                                   F.col("plan").isNull().alias("plan_null")).alias("_spelling"))
+        return keyed.groupBy("data_source", "payer_k", "plan_k").agg(
+            F.count(F.lit(1)).alias(rows),
+            F.count_distinct("_spelling").alias(spellings),
+            F.collect_set("_spelling").alias(f"_{spellings}"))
+
+    keys = ["data_source", "payer_k", "plan_k"]
+    mm = per_family(scan_member_months(member_months), "enrollment_rows",
+                    "enrollment_spellings")
+    cc = per_family(scan_core_claims(core_claims), "claim_lines", "claim_spellings")
+    cond = None
+    for k in keys:
+        term = F.col(f"m.{k}").eqNullSafe(F.col(f"c.{k}"))
+        cond = term if cond is None else cond & term
+    joined = mm.alias("m").join(cc.alias("c"), cond, "full_outer")
+    both = F.array_union(F.coalesce(F.col("m._enrollment_spellings"), F.array()),
+                         F.coalesce(F.col("c._claim_spellings"), F.array()))
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        F.coalesce(F.col("m.data_source"), F.col("c.data_source")).alias("data_source"),
+        F.coalesce(F.col("m.payer_k"), F.col("c.payer_k")).alias("payer_key"),
+        F.coalesce(F.col("m.plan_k"), F.col("c.plan_k")).alias("plan_key"),
+        F.coalesce(F.col("m.enrollment_rows"), zero).alias("enrollment_rows"),
+        F.coalesce(F.col("c.claim_lines"), zero).alias("claim_lines"),
+        F.coalesce(F.col("m.enrollment_spellings"), zero).alias("enrollment_spellings"),
+        F.coalesce(F.col("c.claim_spellings"), zero).alias("claim_spellings"),
+        F.size(both).cast("bigint").alias("spellings"))

@@ -90,6 +90,7 @@ CASES = {
     "undated_claim_lines": (jobs.undated_claim_lines, C.UNDATED_CLAIM_LINES_SQL),
     "provider_validity_monthly": (jobs.provider_validity_monthly,
                                   V.PROVIDER_VALIDITY_MONTHLY_SQL),
+    "series_spellings": (jobs.series_spellings, S.SERIES_SPELLINGS_SQL),
     "write_result_table": (jobs.write_result_table, S.MONTHLY_SUMMARY_SQL),
     "export_result_csv": (jobs.export_result_csv, V.MAPPING_VALIDITY_MONTHLY_SQL),
 }
