@@ -288,8 +288,9 @@ def status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def field_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One status row per observation; rows stay unaggregated, so weights are listing counts."""
     t = _tables(spark, folder)
-    return expand_weights(weighted_statuses(_validity_inputs(t)))
+    return expand_weights(weighted_statuses(_validity_inputs(t), pre_aggregate_large=False))
 
 
 def mapping_status(spark: SparkSession, folder: str) -> DataFrame:

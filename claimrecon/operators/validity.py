@@ -210,7 +210,11 @@ def status_counts(weighted: DataFrame, group: tuple[str, ...] = OBSERVATION_KEYS
 
 
 def expand_weights(weighted: DataFrame) -> DataFrame:
-    """One row per observation: repeat each weighted row ``weight`` times."""
+    """One row per observation: repeat each weighted row ``weight`` times.
+
+    Meant for rows classified one by one (``pre_aggregate_large=False``),
+    whose weight is how often a code is listed, a small number.
+    """
     cols = [c for c in weighted.columns if c != "weight"]
     return weighted.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                        F.col("weight"))).alias("_copy")).drop(

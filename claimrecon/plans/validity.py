@@ -60,14 +60,14 @@ def dated_lines(inputs: ValidityInputs, rules: tuple[FieldRule, ...]
 def weighted_statuses(inputs: ValidityInputs, rules: tuple[FieldRule, ...] = FIELD_RULES,
                       dedupe_code_sets: bool = False,
                       max_broadcast_codes: int = MAX_BROADCAST_CODES,
-                      keep_code: bool = False) -> DataFrame:
+                      keep_code: bool = False, pre_aggregate_large: bool = True) -> DataFrame:
     """Classified observations of dated lines, with weights (see ``classify``)."""
     medical, pharmacy = dated_lines(inputs, rules)
     observations = field_observations(medical, pharmacy, rules)
     codes = scan_code_sets(inputs.terminology, inputs.provider, dedupe=dedupe_code_sets)
     sizes = code_set_sizes(listed_codes(inputs.terminology, inputs.provider), wanted_sets(rules))
     return classify(observations, codes, rules, OBSERVATION_KEYS, max_broadcast_codes,
-                    keep_code=keep_code, sizes=sizes)
+                    keep_code=keep_code, sizes=sizes, pre_aggregate_large=pre_aggregate_large)
 
 
 def validity_counts(inputs: ValidityInputs, rules: tuple[FieldRule, ...] = FIELD_RULES,
