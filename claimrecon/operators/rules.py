@@ -51,8 +51,6 @@ FIELD_RULES: tuple[FieldRule, ...] = (
 )
 
 RULES_BY_FIELD = {r.field_name: r for r in FIELD_RULES}
-MEDICAL_RULES = tuple(r for r in FIELD_RULES if r.source == MEDICAL)
-PHARMACY_RULES = tuple(r for r in FIELD_RULES if r.source == PHARMACY)
 
 
 def rules_for(fields: list[str] | tuple[str, ...] | None) -> tuple[FieldRule, ...]:

@@ -34,7 +34,6 @@ from claimrecon.schemas import SERIES_KEYS
 MAX_BROADCAST_CODES = 1_000_000
 
 OBSERVATION_KEYS = (*SERIES_KEYS, "year_month_int", "year_month")
-STATUSES = ("valid", "invalid", "null", "not_applicable")
 
 
 def _code_set_column(rule: FieldRule) -> Column:

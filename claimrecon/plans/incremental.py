@@ -49,7 +49,6 @@ INGEST_COLUMN = "ingest_datetime"
 HIGH_WATER = "high_water"
 HIGH_WATER_SCHEMA = StructType([StructField("input_table", StringType()),
                                 StructField("high_water", TimestampNTZType())])
-CLAIM_INPUTS = ("medical_claim", "pharmacy_claim")
 
 
 def _null_safe_on(left: str, right: str, columns: tuple[str, ...]) -> Column:

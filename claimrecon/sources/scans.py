@@ -82,6 +82,3 @@ def scan_code_sets(terminology: DataFrame, provider: DataFrame,
         counts = counts.withColumn("n", F.lit(1).cast("bigint"))
     return counts
 
-
-def required_columns(table: str) -> tuple[str, ...]:
-    return REQUIRED_COLUMNS[table]
