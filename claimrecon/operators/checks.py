@@ -2,7 +2,7 @@
 
 A test returns the offending keys or a tally of violations; an empty or zero
 result means the output passed. Each check is one aggregation over an
-output, so only counts reach the driver.
+output, so only counts reach the Spark driver.
 """
 
 from __future__ import annotations

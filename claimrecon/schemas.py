@@ -1,4 +1,4 @@
-"""Input requirements and output contracts of the two monthly jobs.
+"""Input requirements and output layouts of the two monthly jobs.
 
 Outputs never carry a member or claim identifier: they are safe to share as
 plan-level summaries.
