@@ -48,7 +48,7 @@ class PieceEncoder:
     bounds a worker's size and changes no result.
     """
 
-    def __init__(self, definition: str, value: Callable, max_entries: int = 400_000):
+    def __init__(self, definition: str, value: Callable, max_entries: int = 800_000):
         self._tokenizer = load_tokenizer(definition)
         self._value = value
         self._max_entries = max_entries
