@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrecon.llm.near_duplicates import near_duplicates
 from claimrecon.llm.packing import pack_documents
 from claimrecon.llm.personal_data import KINDS, joined, personal_spans
 from claimrecon.llm.repetition import base_failed, keeps, repetition
@@ -30,6 +31,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: five-word shingles, similarity 0.75 or more."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
 def balanced_document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in contiguous shards of nearly equal bytes."""
     return shard_documents(table(spark, folder, "documents"), SHARDS).select(
