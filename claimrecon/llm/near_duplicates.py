@@ -6,7 +6,7 @@
 2. Of what is left, small sets are joined on fixed-size subsets of their first
    shared shingles, and large sets scan the lists of single shingles. The
    size at which one gives way to the other minimises the rows that both cost.
-3. Every set is first compared with the best one that it shares a key with.
+3. Every set is first compared with a few promising ones that it shares a key with.
    Pairs within a component found that way need no look; all others that could
    still be similar are compared too, so no link is lost.
 
@@ -32,6 +32,7 @@ SUBSET = 3
 SMALLEST_PARTNERED = 3  # sets of one or two shingles are similar to equal sets only
 SCAN_ROWS = 4  # times that a key of a scanned list is shuffled, against once for an enumerated subset
 LARGEST_ENUMERATED = 64
+LOOKS = 3  # times that sets are compared with promising partners before all remaining pairs are
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 1 << 16
 BLOCKS = "part int, kind string, ids binary, sets binary, sizes binary, shingles binary, owners binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -230,8 +231,52 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def band(size: Column) -> Column:
-    """Sizes within about 5 % of one another."""
-    return F.floor(F.log(size.cast("double")) / 0.05)
+    """Sizes within about 10 % of one another."""
+    return F.floor(F.log(size.cast("double")) / 0.1)
+
+
+def parity(shared: Column) -> Column:
+    """512 bits, each the parity of the shingles that fall on it.
+
+    Two sets differ by at least as many shingles as their parities by bits,
+    so unlike pairs can be told without reading the sets.
+    """
+    @F.arrow_udf("array<long>")
+    def bits(held: pa.Array) -> pa.Array:
+        counts = (np.bincount((np.frombuffer(x, np.uint64) & np.uint64(511)).astype(np.int64), minlength=512) & 1 for x in held.to_pylist())
+        return pa.array([np.packbits(x.astype(np.uint8)).view(np.int64) for x in counts], pa.list_(pa.int64()))
+
+    return bits(shared)
+
+
+def differing_bits(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(8)), F.lit(0))
+
+
+def promise(turn: int, percent: int) -> Column:
+    """Order of partners to try: first those that share enough to match a set of their own size, in another order each turn."""
+    return F.struct((100 + percent) * F.col("n_shared") >= 2 * percent * F.col("size"), F.xxhash64("set_id", F.lit(turn)), F.col("set_id"))
+
+
+def best_partners(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """One pair (a, b) for each set: the most promising set of its size that it shares a key with."""
+    members = members.withColumn("band", band(F.col("size")))
+    best = members.groupBy("key", "band").agg(F.max(promise(turn, percent)).alias("best"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return members.join(best, ["key", "band"]).groupBy("set_id").agg(F.max("best").alias("best")).select(F.col("set_id").alias("a"), F.col("best.set_id").alias("b")).where("a <> b")
+
+
+def open_lists(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of keys that several components share, with their ``root`` and the key's ``main`` component."""
+    known = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    counted = known.groupBy("key", "root").count()
+    main = counted.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1").select("key", "main")
+    return known.join(main, "key").withColumn("band", band(F.col("size")))
+
+
+def best_in_main(open_: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of the sets outside a key's main component with the most promising set of their size in it."""
+    best = open_.where("root = main").groupBy("key", "band").agg(F.max(promise(turn, percent))["set_id"].alias("b"))
+    return open_.where("root <> main").join(best, ["key", "band"]).select(F.col("set_id").alias("a"), "b").distinct()
 
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -240,28 +285,29 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     members = materialize(
         sets.select("set_id", "size", "n_shared", F.explode(join_keys(F.col("size"), F.col("shared"), percent, boundary)).alias("key")), "keys")
 
-    rank = F.struct(F.col("n_shared") / F.col("size"), F.col("set_id"))
-    best = members.groupBy("key").agg(F.max(rank).alias("best"), F.count("*").alias("n")).where("n > 1").select("key", "best")
-    chosen = members.join(best, "key").groupBy("set_id").agg(F.max("best").alias("best")).select(F.col("set_id").alias("a"), F.col("best.set_id").alias("b")).where("a <> b")
-    first_links = materialize(similar(chosen, sets, percent), "links")
-    roots = connected_components(first_links)
+    links, roots = None, None
+    for turn in range(LOOKS):
+        chosen = best_partners(members, turn, percent) if roots is None else best_in_main(open_lists(members, roots), turn, percent)
+        found = materialize(similar(chosen, sets, percent), "links")
+        links = links.union(found) if links else found
+        roots = connected_components(links)
 
-    known = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    counted = known.groupBy("key", "root").count()
-    main = counted.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1").select("key", "main")
-    open_ = materialize(known.join(main, "key"), "open")
+    parities = materialize(sets.select("set_id", parity(F.col("shared")).alias("bits")), "parities")
+    open_ = materialize(open_lists(members, roots), "open").join(parities, "set_id")
     # A set outside its list's main component may still match sets of other components, of sizes that allow it.
     most = F.least(100 * F.col("size") / percent, F.col("n_shared") * (100 + percent) / percent - F.col("size"))
     least = F.col("size") * percent / 100
     outside = open_.where("root <> main and " + f"n_shared * {100 + percent} >= {percent} * size * (1 + {percent} / 100)").select(
-        "key", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("n_shared").alias("shared_a"), F.col("root").alias("root_a"),
+        "key", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("n_shared").alias("shared_a"), F.col("root").alias("root_a"), F.col("bits").alias("bits_a"),
         F.explode(F.sequence(band(least), F.greatest(band(least), band(most)))).alias("band"))
-    others = open_.select("key", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("n_shared").alias("shared_b"), F.col("root").alias("root_b"),
+    others = open_.select("key", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("n_shared").alias("shared_b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"),
                           (F.col("root") == F.col("main")).alias("in_main"), band(F.col("size")).alias("band"))
+    apart = differing_bits("bits_a", "bits_b") + F.col("size_a") - F.col("shared_a") + F.col("size_b") - F.col("shared_b")
     pairs = outside.join(others, ["key", "band"]).where(
         (F.col("root_a") != F.col("root_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-        & ((100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("size_a") + F.col("size_b")))).select("a", "b").distinct()
-    return connected_components(first_links.union(similar(pairs, sets, percent)))
+        & ((100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("size_a") + F.col("size_b")))
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))).select("a", "b").distinct()
+    return connected_components(links.union(similar(pairs, sets, percent)))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
