@@ -17,6 +17,7 @@ from claimrecon.llm.personal_data import KINDS, joined, personal_spans
 from claimrecon.llm.repetition import base_failed, keeps, repetition
 from claimrecon.llm.shards import shard_documents
 from claimrecon.llm.token_counts import token_count
+from claimrecon.llm.vectors import search, whole_components
 
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
@@ -72,3 +73,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
         token_count(text, tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all embeddings."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", whole_components(F.col("embedding"), 64).alias("components"))
+    return search(vectors, F.col("vec_id") % 20 == 0, 20)
