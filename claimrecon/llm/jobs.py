@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrecon.llm.mixing import mixed
 from claimrecon.llm.near_duplicates import near_duplicates
 from claimrecon.llm.packing import pack_documents
 from claimrecon.llm.personal_data import KINDS, joined, personal_spans
@@ -22,6 +23,9 @@ from claimrecon.llm.vectors import search, whole_components
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
+# Shares of the tokens that each kind of text should have, in a corpus that grows by a quarter.
+TARGET_WEIGHTS = {"sound": 0.96, "toxic": 0.03, "poor": 0.01}
+GROWTH = 1.25
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +83,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all embeddings."""
     vectors = table(spark, folder, "embeddings").select("vec_id", whole_components(F.col("embedding"), 64).alias("components"))
     return search(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """doc_id and domain of labelled documents."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that sound, toxic and poor texts reach their target weights; each at least once."""
+    found = mixed(table(spark, folder, "documents"), labelled_domains(table(spark, folder, "labels")), TARGET_WEIGHTS, GROWTH, min_rate=1.0)
+    return found.select("doc_id", "n_tokens", *[F.col("posterior")[k].alias(f"p_{name}") for k, name in enumerate(TARGET_WEIGHTS)], "rate", "copies")
