@@ -18,13 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     repeated edges do no harm; no edges give no rows.
     """
     stars = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct()
-    before = None
     while True:
         stars = materialize(stars, "components")
-        state = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
-        if state == before or state[0] == 0:
-            return stars
-        before = state
+        ends = stars.selectExpr("node as x", "1 as below", "0 as above").union(stars.selectExpr("root", "0", "1"))
+        if ends.groupBy("x").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below > 1 or below > 0 and above > 0").isEmpty():
+            return stars  # every node hangs on one root, and no root on another
         both = stars.union(stars.select("root", "node"))
         smallest = both.groupBy("node").agg(F.min("root").alias("m"))
         larger = both.join(smallest, "node").where("root > node").select(F.col("root").alias("node"), F.least("node", "m").alias("root")).distinct()

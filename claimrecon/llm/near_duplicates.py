@@ -32,7 +32,7 @@ SUBSET = 3
 SMALLEST_PARTNERED = 3  # sets of one or two shingles are similar to equal sets only
 SCAN_ROWS = 4  # times that a key of a scanned list is shuffled, against once for an enumerated subset
 LARGEST_ENUMERATED = 64
-LOOKS = 3  # times that sets are compared with promising partners before all remaining pairs are
+LOOKS = 2  # times that sets are compared with promising partners before all remaining pairs are
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 1 << 16
 BLOCKS = "part int, kind string, ids binary, sets binary, sizes binary, shingles binary, owners binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
