@@ -18,12 +18,13 @@ def normalize_year_month(label: Column | str) -> Column:
 
     ``'202401'`` and ``'2024-01'`` both give 202401; a full date such as
     ``'2024-01-01'`` gives 20240101, which later matches no calendar month.
-    The cast is a plain (ANSI) cast on purpose: a label that is not an
-    integer once its dashes are gone fails the job instead of silently
-    dropping enrollment.
+    A label with anything but digits and dashes fails the job, whatever the
+    session's ANSI mode, instead of silently dropping enrollment.
     """
     c = F.col(label) if isinstance(label, str) else label
-    return F.replace(c.cast("string"), F.lit("-"), F.lit("")).cast("int")
+    digits = F.replace(c.cast("string"), F.lit("-"), F.lit(""))
+    return (F.when(digits.rlike(r"\A[0-9]+\z"), digits.cast("int"))
+            .when(digits.isNotNull(), F.raise_error(F.concat(F.lit("not a month label: "), c)).cast("int")))
 
 
 def service_date(primary: Column | str, fallback: Column | str) -> Column:

@@ -27,9 +27,13 @@ from claimrecon.operators.enrollment import (
     activity_months as activity_bag,
     claim_members as claim_member_keys,
     enrolled_member_keys as member_keys,
+    enrollment_keys,
+    member_month_counts as count_member_months,
 )
 from claimrecon.operators.periods import (
+    align_core_claims as claims_in_months,
     align_lines,
+    align_member_months as enrollment_in_months,
     calendar_months as months_of,
     month_list,
 )
@@ -129,18 +133,17 @@ def scan_core_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_member_months(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.aligned_member_months
+    t = _tables(spark, folder)
+    return enrollment_in_months(scans.scan_member_months(t.member_months), t.calendar)
 
 
 def align_core_claims(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.aligned_claims
+    t = _tables(spark, folder)
+    return claims_in_months(scans.scan_core_claims(t.core_medical_claim), t.calendar)
 
 
 def enrolled_member_keys(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return member_keys(parts.keys)
+    return member_keys(enrollment_keys(align_member_months(spark, folder)))
 
 
 def enrolled_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +158,8 @@ def month_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_month_counts(spark: SparkSession, folder: str) -> DataFrame:
-    parts, t = _parts(spark, folder)
-    return _with_month_label(parts.member_counts, t.calendar).select(
+    counts = count_member_months(enrollment_keys(align_member_months(spark, folder)))
+    return _with_month_label(counts, _tables(spark, folder).calendar).select(
         *SERIES_KEYS, "year_month_int", "year_month", "member_months", "members")
 
 

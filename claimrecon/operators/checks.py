@@ -19,7 +19,8 @@ SUMMARY_REQUIRED = ("data_source", "year_month_int", "year_month")
 VALIDITY_REQUIRED = ("data_source", "year_month_int", "year_month", "field_name",
                      "claim_lines_total", "applicable_claim_lines", "valid_claim_lines",
                      "invalid_claim_lines", "null_claim_lines", "not_applicable_claim_lines")
-BOUNDED_RATES = ("valid_rate", "invalid_rate", "null_rate", "not_applicable_rate")
+BOUNDED_RATES = ("valid_rate", "invalid_rate", "null_rate", "not_applicable_rate",
+                 "valid_rate_applicable")
 
 
 def null_counts(df: DataFrame, columns: tuple[str, ...], table_name: str) -> DataFrame:
@@ -59,11 +60,7 @@ def check_unique_grain(tables: Mapping[str, tuple[DataFrame, tuple[str, ...]]])
 
 def rate_violation(df: DataFrame):
     """Predicate: some rate lies outside [0, 1]; a NULL rate never violates."""
-    pred = F.lit(False)
-    for c in BOUNDED_RATES:
-        pred = pred | F.coalesce((F.col(c) < 0) | (F.col(c) > 1), F.lit(False))
-    v = F.col("valid_rate_applicable")
-    return pred | (v.isNotNull() & ((v < 0) | (v > 1)))
+    return F.exists(F.array(*BOUNDED_RATES), lambda rate: F.coalesce(~rate.between(0, 1), F.lit(False)))
 
 
 def check_rate_bounds(validity: DataFrame) -> DataFrame:

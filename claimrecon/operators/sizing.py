@@ -67,22 +67,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{root.rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a coarsely split input over every core before heavy per-row work.
-
-    A large input already arrives in many splits and is returned unchanged.
-    An input with fewer partitions than the cluster's default parallelism
-    (a few big files, single row groups) is round-robin repartitioned, so the
-    work that follows runs in parallel instead of in one task.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)

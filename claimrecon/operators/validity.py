@@ -137,7 +137,8 @@ def classify(observations: DataFrame, code_counts: DataFrame, rules: tuple[Field
     """Weighted statuses: ``group``, ``field_name``, ``mapping_status``, ``weight``.
 
     ``weight`` is how many observations a row stands for (code-set listings
-    included). Rows may be pre-aggregated; sum ``weight`` to count. With
+    included). Rows may be pre-aggregated; sum ``weight`` to count. Small
+    code sets are always broadcast. With
     ``keep_code`` the code value is carried as ``code``. ``sizes`` (rows per
     code set) may be given to skip sizing the sets again. A stream cannot
     aggregate before its lookup, so ``pre_aggregate_large=False`` joins
@@ -149,13 +150,10 @@ def classify(observations: DataFrame, code_counts: DataFrame, rules: tuple[Field
     small, large = split_code_sets(code_counts, wanted, max_broadcast_codes, sizes)
     key = ["code_set", "code"]
     obs = observations
-    broadcastable = True
-    if not pre_aggregate_large and large:
-        small, large, broadcastable = small + large, [], False
     if small:
         small_codes = code_counts.where(F.col("code_set").isin(small)).select(
             *key, F.col("n").alias("_n_small"))
-        obs = obs.join(F.broadcast(small_codes) if broadcastable else small_codes, key, "left")
+        obs = obs.join(F.broadcast(small_codes), key, "left")
     else:
         obs = obs.withColumn("_n_small", F.lit(None).cast("bigint"))
     code_cols = ("code",) if keep_code else ()
@@ -166,18 +164,22 @@ def classify(observations: DataFrame, code_counts: DataFrame, rules: tuple[Field
                            F.col("_n_small").isNotNull()).alias("mapping_status"),
             F.coalesce(F.col("_n_small"), F.lit(1).cast("bigint")).alias("weight"))
 
-    pending = F.coalesce(F.col("code_set").isin(large), F.lit(False)) & F.col("code").isNotNull()
+    pending = F.coalesce(F.col("code_set").isin(large) & (F.col("code") != ""), F.lit(False))
     resolved_status = mapping_status(F.col("applicable"), F.col("code"),
                                      F.col("_n_small").isNotNull())
+    # Rows that need no lookup get a key of their group's own, which matches nothing
+    # and spreads them over all tasks; a NULL key would gather them in one.
+    elsewhere = F.concat(F.lit("\0"), F.xxhash64(*group, "field_name").cast("string"))
     pre = obs.select(
         *group, "field_name", *code_cols, "applicable",
-        F.when(pending, F.col("code_set")).alias("_lk_set"),
-        F.when(pending, F.col("code")).alias("_lk_code"),
+        F.when(pending, F.col("code_set")).otherwise("").alias("_lk_set"),
+        F.when(pending, F.col("code")).otherwise(elsewhere).alias("_lk_code"),
         F.when(~pending, resolved_status).alias("mapping_status"),
         F.when(~pending, F.coalesce(F.col("_n_small"), F.lit(1).cast("bigint")))
         .otherwise(F.lit(1).cast("bigint")).alias("weight"),
-    ).groupBy(*group, "field_name", *code_cols, "applicable", "_lk_set", "_lk_code",
-              "mapping_status").agg(F.sum("weight").alias("weight"))
+    )
+    if pre_aggregate_large:
+        pre = pre.groupBy(*pre.drop("weight").columns).agg(F.sum("weight").alias("weight"))
     large_codes = code_counts.where(F.col("code_set").isin(large)).select(
         F.col("code_set").alias("_lk_set"), F.col("code").alias("_lk_code"),
         F.col("n").alias("_n_large"))

@@ -60,18 +60,17 @@ def unenrolled_claims_monthly(member_months: DataFrame, core_claims: DataFrame,
 
 
 def approx_monthly_members(member_months: DataFrame, calendar: DataFrame,
-                           relative_error: float = 0.01) -> DataFrame:
-    """Member months and a HyperLogLog++ estimate of distinct members per series-month.
+                           log2_buckets: int = 14) -> DataFrame:
+    """Member months and a HyperLogLog estimate of distinct members per series-month.
 
     The sketch is merged map-side, so only fixed-size sketches are shuffled
-    however many people a series has. With a 1% relative standard error an
-    estimate more than 5% off would be a five-sigma event; small groups are
-    counted exactly by the sketch's sparse mode.
+    however many people a series has. 2^14 buckets give a relative standard
+    error under 1%; a group whose people are all NULL has 0.
     """
     aligned = align_member_months(scan_member_months(member_months), calendar)
     return aligned.groupBy(*SERIES_KEYS, "year_month_int").agg(
         F.count(F.lit(1)).alias("member_months"),
-        F.approx_count_distinct("person_id", relative_error).cast("double")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", log2_buckets)), F.lit(0)).cast("double")
         .alias("members_estimate"))
 
 
@@ -80,7 +79,7 @@ def missing_code(medical_claim: DataFrame, fields: tuple[str, ...]) -> DataFrame
     tallies = medical_claim.agg(
         F.count(F.lit(1)).alias("_lines"),
         *[F.count_if(is_missing(f)).alias(f"_m_{f}") for f in fields],
-        *[F.count_if((F.col(f) != "") & F.col(f).rlike("^ +$")).alias(f"_b_{f}")
+        *[F.count_if((F.col(f) != "") & (F.trim(f) == "")).alias(f"_b_{f}")
           for f in fields])
     pairs = F.array(*[F.struct(F.lit(f).alias("field_name"), F.col("_lines").alias("lines"),
                                F.col(f"_m_{f}").alias("missing_lines"),

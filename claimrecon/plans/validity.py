@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from claimrecon.functions.metrics import run_stamp, with_validity_rates
 from claimrecon.operators.periods import align_lines
 from claimrecon.operators.rules import FIELD_RULES, MEDICAL, PHARMACY, FieldRule
-from claimrecon.operators.sizing import spread
 from claimrecon.operators.validity import (
     MAX_BROADCAST_CODES,
     OBSERVATION_KEYS,
@@ -50,9 +49,9 @@ def dated_lines(inputs: ValidityInputs, rules: tuple[FieldRule, ...]
     """Scanned medical and pharmacy lines with their calendar month; undated lines drop."""
     medical = pharmacy = None
     if any(r.source == MEDICAL for r in rules) and inputs.medical_claim is not None:
-        medical = align_lines(spread(scan_input_medical(inputs.medical_claim)), inputs.calendar)
+        medical = align_lines(scan_input_medical(inputs.medical_claim), inputs.calendar)
     if any(r.source == PHARMACY for r in rules) and inputs.pharmacy_claim is not None:
-        pharmacy = align_lines(spread(scan_input_pharmacy(inputs.pharmacy_claim)),
+        pharmacy = align_lines(scan_input_pharmacy(inputs.pharmacy_claim),
                                inputs.calendar)
     return medical, pharmacy
 

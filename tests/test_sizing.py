@@ -1,8 +1,8 @@
-"""Size checks, spreading and staging of intermediates."""
+"""Size checks and staging of intermediates."""
 
 from __future__ import annotations
 
-from claimrecon.operators.sizing import broadcast_if_small, fits, materialize, spread
+from claimrecon.operators.sizing import broadcast_if_small, fits, materialize
 
 
 def test_fits_reads_at_most_bound_plus_one(spark):
@@ -20,16 +20,6 @@ def test_broadcast_only_under_the_bound(spark):
     assert "broadcast" not in join_plain._jdf.queryExecution().analyzed().toString().lower()
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    target = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, target * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, 1, 1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == target
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-
-
 def test_materialize_keeps_rows_and_cuts_lineage(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "")], "k int, v string")
     staged = materialize(df, "test")
