@@ -1 +1 @@
-"""End-to-end jobs composed from the operators, with their reference SQL."""
+"""End-to-end jobs composed from the operators."""
