@@ -1,7 +1,8 @@
 """Packaged jobs: each takes a session and the folder holding the input tables.
 
 Every job reads the whole input tables (``<folder>/<table>.parquet``) and
-returns a lazy DataFrame; nothing is collected. Jobs that take parameters
+returns a DataFrame. Jobs over the monthly summary write its intermediates
+when called, and those that store a table write it; the others are lazy. Jobs that take parameters
 (run stamp, filter selection, cutoff) use the fixed values in
 ``claimrecon.plans.defaults`` so repeated runs give identical rows.
 """
@@ -26,9 +27,11 @@ from claimrecon.operators import checks, review
 from claimrecon.operators.enrollment import (
     activity_months as activity_bag,
     claim_members as claim_member_keys,
+    claim_month_totals as total_claims,
     enrolled_member_keys as member_keys,
     enrollment_keys,
     member_month_counts as count_member_months,
+    members_with_claims as count_members_with_claims,
 )
 from claimrecon.operators.periods import (
     align_core_claims as claims_in_months,
@@ -47,7 +50,7 @@ from claimrecon.operators.validity import (
 from claimrecon.plans import build, diagnostics
 from claimrecon.plans.defaults import JOB_LATE_CUTOFF, JOB_PAYER_SELECTION, JOB_RUN_AT
 from claimrecon.plans.summary import monthly_summary as summary_job
-from claimrecon.plans.summary import summary_parts
+from claimrecon.plans.summary import SummaryParts
 from claimrecon.plans.validity import (
     ValidityInputs,
     mapping_validity_monthly as validity_job,
@@ -79,9 +82,9 @@ def _summary(spark: SparkSession, folder: str, fold_blanks: bool = False) -> Dat
                        fold_blanks=fold_blanks)
 
 
-def _parts(spark: SparkSession, folder: str):
+def _parts(spark: SparkSession, folder: str) -> SummaryParts:
     t = _tables(spark, folder)
-    return summary_parts(t.member_months, t.core_medical_claim, t.calendar), t
+    return SummaryParts(t.member_months, t.core_medical_claim, t.calendar)
 
 
 def _with_month_label(df: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -92,8 +95,9 @@ def _with_month_label(df: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap-free monthly enrollment, claims, paid and ratios per series."""
-    return _summary(spark, folder)
+    """Gap-free monthly enrollment, claims, paid and ratios per series, stored and read back."""
+    stored = sinks.write_result_table(_summary(spark, folder), sinks.SUMMARY_TABLE)
+    return sinks.read_version(spark, stored)
 
 
 def monthly_summary_folded_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +151,13 @@ def enrolled_member_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrolled_claims(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.enrolled.select("medical_claim_id", *SERIES_KEYS, "person_id", "claim_id",
-                                 "paid_amount", "year_month_int", "year_month")
+    return _parts(spark, folder).enrolled_lines.select(
+        "medical_claim_id", *SERIES_KEYS, "person_id", "claim_id", "paid_amount",
+        "year_month_int", "year_month")
 
 
 def month_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.bounds
+    return _parts(spark, folder).bounds
 
 
 def member_month_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,34 +167,30 @@ def member_month_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_month_totals(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.claim_totals.select(*SERIES_KEYS, "year_month_int", "year_month", "claims",
-                                     "claim_lines", "paid_amount")
+    return total_claims(_parts(spark, folder).enrolled).select(
+        *SERIES_KEYS, "year_month_int", "year_month", "claims", "claim_lines", "paid_amount")
 
 
 def claim_members(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return claim_member_keys(parts.enrolled)
+    return claim_member_keys(_parts(spark, folder).enrolled)
 
 
 def members_with_claims(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.with_claims.select(*SERIES_KEYS, "year_month_int", "members_with_claims")
+    return count_members_with_claims(_parts(spark, folder).enrolled).select(
+        *SERIES_KEYS, "year_month_int", "members_with_claims")
 
 
 def activity_months(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return activity_bag(parts.aligned_member_months, parts.enrolled)
+    parts = _parts(spark, folder)
+    return activity_bag(parts.aligned_member_months, parts.enrolled_lines)
 
 
 def month_spine(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.spine
+    return _parts(spark, folder).spine
 
 
 def fill_month_spine(spark: SparkSession, folder: str) -> DataFrame:
-    parts, _ = _parts(spark, folder)
-    return parts.filled
+    return _parts(spark, folder).filled
 
 
 def pct_members_with_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,8 +549,7 @@ def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_result_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly summary as data_quality.reconciliation__monthly_summary; read it back."""
-    stored = sinks.write_result_table(_summary(spark, folder), sinks.SUMMARY_TABLE)
-    return sinks.read_version(spark, stored)
+    return monthly_summary(spark, folder)
 
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,12 @@ the line's month. Series keys compare with NULL read as '' (``payer_k`` and
 both ways is reported under each spelling.
 
 Shuffle plan. Enrollment is reduced to distinct person-month keys with a
-row count, combining map-side before its shuffle. Claim lines are shuffled
-once on the five join keys ``(data_source, payer_k, plan_k, person_id,
-year_month_int)``; NULL keys are filtered before that shuffle, since they
-can never match. Everything downstream aggregates to the series-month
-grain, combining map-side before it moves; only the distinct claim and
-person counts shuffle rows at claim or person grain.
+row count, and claim lines to one row per claim, person and month; both
+combine map-side before their shuffle, which deals a person with very many
+claims over all tasks. Claims then join enrollment on ``(data_source,
+payer_k, plan_k, person_id, year_month_int)``. Rows with a NULL key are
+dropped first, since they can never match. Everything downstream aggregates
+to the series-month grain, combining map-side before it moves.
 """
 
 from __future__ import annotations
@@ -51,16 +51,27 @@ def enrolled_member_keys(keys: DataFrame) -> DataFrame:
     return keys.select(*SERIES_KEYS, "person_id", "year_month_int")
 
 
-def enrolled_claims(aligned_claims: DataFrame, keys: DataFrame) -> DataFrame:
-    """Claim lines matched to each enrollment key of the same person, series and month.
+def person_claims(aligned_claims: DataFrame) -> DataFrame:
+    """``claim_lines`` and ``paid_amount`` per series spelling, month, person and claim.
 
-    One output row per (line, matching key): a line whose series is enrolled
+    Lines without a data source or person are left out: enrollment never
+    matches them. A NULL ``claim_id`` is a group like any other.
+    """
+    named = aligned_claims.where("data_source is not null and person_id is not null")
+    return named.groupBy(*SERIES_MONTH, "year_month", "person_id", "claim_id").agg(
+        F.count(F.lit(1)).alias("claim_lines"), F.sum("paid_amount").alias("paid_amount"))
+
+
+def enrolled_claims(claims: DataFrame, keys: DataFrame) -> DataFrame:
+    """Claim lines, or ``person_claims``, matched to each enrollment key of the same person, series and month.
+
+    One output row per (row, matching key): a line whose series is enrolled
     under both blank spellings appears twice, as in a plain inner join. The
-    line keeps its own series values; the matching key's payer and plan are
+    row keeps its own series values; the matching key's payer and plan are
     carried as ``enrolled_payer`` and ``enrolled_plan``. ``data_source`` and
     ``person_id`` use plain equality, so NULL matches nothing.
     """
-    lines = with_blank_keys(aligned_claims)
+    lines = with_blank_keys(claims)
     matched = keys.select(*JOIN_KEYS, F.col("payer").alias("enrolled_payer"),
                           F.col("plan").alias("enrolled_plan"))
     return lines.join(matched, list(JOIN_KEYS), "inner")
@@ -78,7 +89,7 @@ def member_month_counts(keys: DataFrame) -> DataFrame:
 
 
 def claim_month_totals(claims: DataFrame) -> DataFrame:
-    """Distinct claims, lines and paid of enrolled lines per series spelling and month.
+    """Distinct claims, lines and paid of enrolled ``person_claims`` per series spelling and month.
 
     A claim spanning two months counts in both; a NULL ``claim_id`` adds to
     lines and paid but not to claims.
@@ -86,7 +97,7 @@ def claim_month_totals(claims: DataFrame) -> DataFrame:
     return claims.groupBy(*SERIES_MONTH).agg(
         F.min("year_month").alias("year_month"),
         F.count_distinct("claim_id").alias("claims"),
-        F.count(F.lit(1)).alias("claim_lines"),
+        F.sum("claim_lines").alias("claim_lines"),
         F.sum("paid_amount").cast("decimal(28,2)").alias("paid_amount"))
 
 
@@ -101,8 +112,7 @@ def members_with_claims(claims: DataFrame) -> DataFrame:
 
     An enrollment key has a claim member exactly when some line matched it in
     ``enrolled_claims``, so the count comes straight from the join output:
-    de-duplicate on the key (a superset of the join partitioning, so no
-    shuffle), then count per enrollment spelling and month.
+    de-duplicate on the key, then count per enrollment spelling and month.
     """
     per_person = claims.select("data_source", "enrolled_payer", "enrolled_plan",
                                "year_month_int", "person_id", "payer_k", "plan_k").distinct()
@@ -119,13 +129,13 @@ def activity_months(aligned_member_months: DataFrame, claims: DataFrame) -> Data
             .unionByName(claims.select(*SERIES_MONTH)))
 
 
-def series_month_activity(member_counts: DataFrame, claim_totals: DataFrame) -> DataFrame:
-    """Active series-months from the two monthly aggregates (same keys as the bag).
+def series_month_activity(enrollment: DataFrame, claims: DataFrame) -> DataFrame:
+    """Active series-months from enrollment and enrolled claims, aggregated to any degree.
 
-    Bounds over this set equal bounds over ``activity_months`` but read only
-    series-month rows instead of every fact row.
+    Bounds over these rows equal bounds over ``activity_months``, which holds
+    every enrollment row and claim line.
     """
-    return member_counts.select(*SERIES_MONTH).unionByName(claim_totals.select(*SERIES_MONTH))
+    return enrollment.select(*SERIES_MONTH).unionByName(claims.select(*SERIES_MONTH))
 
 
 def fill_month_spine(spine: DataFrame, member_counts: DataFrame, claim_totals: DataFrame,

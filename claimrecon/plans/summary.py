@@ -10,6 +10,7 @@ identifier leaves the job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from claimrecon.operators.enrollment import (
     fill_month_spine,
     member_month_counts,
     members_with_claims,
+    person_claims,
     series_month_activity,
 )
 from claimrecon.operators.periods import (
@@ -63,38 +65,61 @@ def stage_monthly_measures(member_counts: DataFrame, claim_totals: DataFrame,
 
 @dataclass(frozen=True)
 class SummaryParts:
-    """Intermediate results of the monthly summary, each a lazy DataFrame."""
-
-    aligned_member_months: DataFrame
-    keys: DataFrame
-    aligned_claims: DataFrame
-    enrolled: DataFrame
-    member_counts: DataFrame
-    claim_totals: DataFrame
-    with_claims: DataFrame
-    bounds: DataFrame
-    spine: DataFrame
-    filled: DataFrame
-
-
-def summary_parts(member_months: DataFrame, core_claims: DataFrame, calendar: DataFrame,
-                  fold_blanks: bool = False) -> SummaryParts:
-    """Build every intermediate of the summary from the raw input tables."""
-    mm = scan_member_months(member_months)
-    cc = scan_core_claims(core_claims)
-    if fold_blanks:
-        mm, cc = fold_blank_keys(mm), fold_blank_keys(cc)
-    aligned_mm = align_member_months(mm, calendar)
-    keys = materialize(enrollment_keys(aligned_mm), "enrollment_keys")
-    aligned_claims = align_core_claims(cc, calendar)
-    enrolled = materialize(enrolled_claims(aligned_claims, keys), "enrolled_claims")
-    member_counts, claim_totals, with_claims = stage_monthly_measures(
-        member_month_counts(keys), claim_month_totals(enrolled), members_with_claims(enrolled))
-    bounds = month_bounds(series_month_activity(member_counts, claim_totals))
-    spine = month_spine(bounds, calendar)
-    filled = fill_month_spine(spine, member_counts, claim_totals, with_claims)
-    return SummaryParts(aligned_mm, keys, aligned_claims, enrolled, member_counts,
-                        claim_totals, with_claims, bounds, spine, filled)
+    """Steps of the monthly summary, each built when first asked for.
+
+    Only ``measures``, and with it ``filled``, writes intermediates; every
+    other step is a lazy plan over the inputs it needs.
+    """
+
+    member_months: DataFrame
+    core_claims: DataFrame
+    calendar: DataFrame
+    fold_blanks: bool = False
+
+    def _read(self, scanned: DataFrame) -> DataFrame:
+        return fold_blank_keys(scanned) if self.fold_blanks else scanned
+
+    @cached_property
+    def aligned_member_months(self) -> DataFrame:
+        return align_member_months(self._read(scan_member_months(self.member_months)), self.calendar)
+
+    @cached_property
+    def aligned_claims(self) -> DataFrame:
+        return align_core_claims(self._read(scan_core_claims(self.core_claims)), self.calendar)
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        return enrollment_keys(self.aligned_member_months)
+
+    @cached_property
+    def enrolled_lines(self) -> DataFrame:
+        return enrolled_claims(self.aligned_claims, self.keys)
+
+    @cached_property
+    def enrolled(self) -> DataFrame:
+        """Enrolled claims, one row per claim, person and month instead of one per line."""
+        return enrolled_claims(person_claims(self.aligned_claims), self.keys)
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return month_bounds(series_month_activity(self.keys, self.enrolled))
+
+    @cached_property
+    def spine(self) -> DataFrame:
+        return month_spine(self.bounds, self.calendar)
+
+    @cached_property
+    def measures(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Member counts, claim totals and members with claims per series and month, staged."""
+        keys = materialize(self.keys, "enrollment_keys")
+        claims = materialize(enrolled_claims(person_claims(self.aligned_claims), keys), "enrolled_claims")
+        return stage_monthly_measures(member_month_counts(keys), claim_month_totals(claims), members_with_claims(claims))
+
+    @cached_property
+    def filled(self) -> DataFrame:
+        member_counts, claim_totals, with_claims = self.measures
+        spine = month_spine(month_bounds(series_month_activity(member_counts, claim_totals)), self.calendar)
+        return fill_month_spine(spine, member_counts, claim_totals, with_claims)
 
 
 def monthly_summary(member_months: DataFrame, core_claims: DataFrame, calendar: DataFrame,
@@ -104,6 +129,6 @@ def monthly_summary(member_months: DataFrame, core_claims: DataFrame, calendar:
     ``fold_blanks=True`` first reads '' payer and plan as NULL, so a series
     spelt both ways is reported once instead of once per spelling.
     """
-    parts = summary_parts(member_months, core_claims, calendar, fold_blanks)
+    parts = SummaryParts(member_months, core_claims, calendar, fold_blanks)
     return project_output(run_stamp(with_summary_ratios(parts.filled), run_at),
                           MONTHLY_SUMMARY_DDL)

@@ -36,20 +36,45 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "provider": ("npi",),
 }
 
+_SERIES_MONTH_DDL = (
+    "data_source string COMMENT 'Feed that the rows came from', "
+    "payer string COMMENT 'Payer as spelt in the inputs', "
+    "plan string COMMENT 'Plan as spelt in the inputs', "
+    "year_month_int int COMMENT 'Calendar month as the number YYYYMM', "
+    "year_month string COMMENT 'Calendar month as the text YYYY-MM', "
+)
+_STAMP_DDL = "last_run string COMMENT 'When the job that computed the row ran'"
+
 MONTHLY_SUMMARY_DDL = (
-    "data_source string, payer string, plan string, year_month_int int, year_month string, "
-    "member_months bigint, members bigint, claims bigint, claim_lines bigint, "
-    "paid_amount decimal(28,2), members_with_claims bigint, pct_members_with_claims double, "
-    "claims_per_1000 double, pmpm_paid double, avg_paid_per_claim double, last_run string"
+    _SERIES_MONTH_DDL +
+    "member_months bigint COMMENT 'Enrollment rows, repeats included', "
+    "members bigint COMMENT 'Different people enrolled', "
+    "claims bigint COMMENT 'Different claims of enrolled people', "
+    "claim_lines bigint COMMENT 'Claim lines of enrolled people', "
+    "paid_amount decimal(28,2) COMMENT 'Paid on those lines, net of reversals', "
+    "members_with_claims bigint COMMENT 'Enrolled people with a claim line in the month', "
+    "pct_members_with_claims double COMMENT 'Members with claims per member month', "
+    "claims_per_1000 double COMMENT 'Claims per thousand member months', "
+    "pmpm_paid double COMMENT 'Paid per member month', "
+    "avg_paid_per_claim double COMMENT 'Paid per claim', "
+    + _STAMP_DDL
 )
 
 MAPPING_VALIDITY_DDL = (
-    "data_source string, payer string, plan string, year_month_int int, year_month string, "
-    "field_name string, claim_lines_total bigint, applicable_claim_lines bigint, "
-    "valid_claim_lines bigint, invalid_claim_lines bigint, null_claim_lines bigint, "
-    "not_applicable_claim_lines bigint, valid_rate double, invalid_rate double, "
-    "null_rate double, not_applicable_rate double, valid_rate_applicable double, "
-    "last_run string"
+    _SERIES_MONTH_DDL +
+    "field_name string COMMENT 'Code field that was checked', "
+    "claim_lines_total bigint COMMENT 'Dated claim lines', "
+    "applicable_claim_lines bigint COMMENT 'Lines of a claim type that uses the field', "
+    "valid_claim_lines bigint COMMENT 'Lines whose code is listed in its code set', "
+    "invalid_claim_lines bigint COMMENT 'Lines whose code is not listed', "
+    "null_claim_lines bigint COMMENT 'Lines without a code', "
+    "not_applicable_claim_lines bigint COMMENT 'Lines of a claim type that does not use the field', "
+    "valid_rate double COMMENT 'Share of all lines with a listed code', "
+    "invalid_rate double COMMENT 'Share of all lines with an unlisted code', "
+    "null_rate double COMMENT 'Share of all lines without a code', "
+    "not_applicable_rate double COMMENT 'Share of all lines that do not use the field', "
+    "valid_rate_applicable double COMMENT 'Share of applicable lines with a listed code', "
+    + _STAMP_DDL
 )
 
 SUMMARY_GRAIN = ("data_source", "payer", "plan", "year_month_int")
@@ -69,13 +94,13 @@ def ddl_schema(ddl: str) -> StructType:
 
 
 def project_output(df: DataFrame, ddl: str) -> DataFrame:
-    """Select exactly the published columns, in order, cast to the published types.
+    """Select exactly the published columns, in order, cast to the published types and described.
 
     Any other column, including person, member or claim identifiers and
     internal work columns, is left out.
     """
     schema = ddl_schema(ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields])
 
 
 class MissingColumnsError(ValueError):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimrecon import jobs
 from claimrecon.operators.review import top_values
 from claimrecon.plans.diagnostics import approx_monthly_members
-from claimrecon.plans.summary import monthly_summary, summary_parts
+from claimrecon.plans.summary import SummaryParts, monthly_summary
 from claimrecon.plans.validity import mapping_validity_monthly
 from claimrecon.sources.tables import ClaimsTables
 from compare import diff_multisets
@@ -53,7 +53,7 @@ def test_no_python_rows_and_no_cartesian_products(tables):
 
 def test_summary_scan_prunes_enrollment_columns(tables):
     # The summary reads enrollment once, into its checkpointed keys; check that scan.
-    parts = summary_parts(tables.member_months, tables.core_medical_claim, tables.calendar)
+    parts = SummaryParts(tables.member_months, tables.core_medical_claim, tables.calendar)
     plan = physical(parts.aligned_member_months)
     scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\][^\n]*member_months\.parquet", plan)
     assert scans
@@ -62,6 +62,14 @@ def test_summary_scan_prunes_enrollment_columns(tables):
         assert not names & {"file_name", "ingest_datetime", "member_id", "payer_type"}
 
 
+def test_single_summary_steps_write_nothing(spark, tables, monkeypatch):
+    monkeypatch.setattr("claimrecon.plans.summary.materialize", lambda *_: pytest.fail("a step was written"))
+    parts = SummaryParts(tables.member_months, tables.core_medical_claim, tables.calendar)
+    for step in (parts.keys, parts.enrolled_lines, parts.enrolled, parts.bounds, parts.spine):
+        assert step.columns
+    assert "medical_claim_id" not in physical(parts.enrolled)
+
+
 def test_results_do_not_depend_on_partitioning(spark, tables):
     base = mapping_validity_monthly(tables.medical_claim, tables.pharmacy_claim,
                                     tables.calendar, tables.terminology, tables.provider, "x")
