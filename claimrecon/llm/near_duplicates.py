@@ -33,7 +33,8 @@ SMALLEST_PARTNERED = 3  # sets of one or two shingles are similar to equal sets
 SCAN_ROWS = 4  # times that a key of a scanned list is shuffled, against once for an enumerated subset
 LARGEST_ENUMERATED = 64
 LOOKS = 2  # times that sets are compared with promising partners before all remaining pairs are
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 1 << 16
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1 << 16
+PARTS_PER_PARTITION = 2  # of the shuffle; a task handles one part at a time
 BLOCKS = "part int, kind string, ids binary, sets binary, sizes binary, shingles binary, owners binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,7 +98,11 @@ def deal(ids: list[int], found: list[np.ndarray], parts: int) -> Iterator[dict]:
         cuts = np.searchsorted(part_of(values, parts), np.arange(parts + 1, dtype=np.uint64))
         for k in np.flatnonzero(np.diff(cuts)):
             a, b = cuts[k], cuts[k + 1]
-            yield block(int(k), kind, shingles=values[a:b]) if who is None else block(int(k), kind, sets=sets, sizes=sizes, shingles=values[a:b], owners=who[a:b])
+            if who is None:
+                yield block(int(k), kind, shingles=values[a:b])
+            else:
+                here, owner = np.unique(who[a:b], return_inverse=True)  # else every part would get all sets of the lot
+                yield block(int(k), kind, sets=sets[here], sizes=sizes[here], shingles=values[a:b], owners=owner.astype(np.uint16))
 
 
 def as_batch(rows: list[dict]) -> pa.RecordBatch:
@@ -321,7 +326,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     doc_id can't be named and are left out; repeated rows are returned each.
     Other columns are not read.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = materialize(find_shared(shingle_blocks(documents, width, parts), parts), "shingles")
     sets = materialize(candidate_sets(blocks, percent), "sets")
     roots = linked_sets(sets, percent)
