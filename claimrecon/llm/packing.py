@@ -9,6 +9,8 @@ within their length.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -26,6 +28,8 @@ from claimrecon.llm.encoding import PieceEncoder, batches_by_size, read_definiti
 from claimrecon.operators.sizing import materialize
 
 END_OF_DOCUMENT = b"\0\0\0\0"
+# ASCII punctuation right after a Latin letter or a digit; an apostrophe may belong to what follows it.
+PUNCTUATION = re.compile(rb"[!-&(-/:-@\[-`{-~](?:(?<=[A-Za-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))")
 PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
 
 
@@ -83,19 +87,32 @@ def _id_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
 
 
+def special_strings(definition: str) -> list[bytes]:
+    return [token["content"].lower().encode() for token in json.loads(definition)["added_tokens"]]
+
+
+def split_words(text: bytes, special: list[bytes]) -> list[bytes]:
+    """Words in lower case with punctuation set apart, so that fewer differ; as they stand if a special string may be among them."""
+    folded = text.lower()  # of bytes, which folds ASCII only
+    if any(x in folded for x in special):
+        return text.split()
+    return PUNCTUATION.sub(rb" \g<0>", folded).split()
+
+
 def token_pieces(text: Column, tokenizer_file: str, capacity: int) -> Column:
     """Array of (piece, start, length, ids_crc32): the text's token ids, then id 0, cut at ``capacity``.
 
     Words are encoded one by one, which holds for tokenizers that drop white
-    space. NULL and '' give the one piece that holds id 0 alone.
+    space and case and never join letters or digits to punctuation. NULL and '' give the one piece that holds id 0 alone.
     """
     definition = read_definition(tokenizer_file)
+    special = special_strings(definition)
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def pieces(texts: pa.Array) -> pa.Array:
         encoder, out = _id_encoder(definition), []
         for batch in batches_by_size((x or b"" for x in texts.cast(pa.binary()).to_pylist())):
-            words = [x.split() for x in batch]
+            words = [split_words(x, special) for x in batch]
             ids = encoder.lookup(word for found in words for word in found)
             for found in words:
                 stream = memoryview(b"".join(map(ids, found)) + END_OF_DOCUMENT)

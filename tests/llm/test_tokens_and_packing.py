@@ -56,7 +56,8 @@ def check_sequences(rows, capacity):
 @pytest.mark.parametrize("capacity", [16, 2048])
 def test_packed_pieces_hold_the_librarys_ids(spark, capacity):
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    texts = ODD_TEXTS + random_texts(100)
+    # Made-up texts: punctuation beside letters, accents that join, and special strings in either case.
+    texts = ODD_TEXTS + random_texts(100) + ["it's. 'll be.so (don't)=1,5 a_b@c.d e'", "é. É, İ. ß! e=\u0338 a\u0301. ÷.×", "End.<|ENDOFTEXT|>. a.b", "End.<|endoftext|>. A.B"]
     rows = pack_documents(documents(spark, texts), tokenizer("word_bpe_49k.json"), capacity).collect()
     found = {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in rows}
     expected = {}
