@@ -23,7 +23,8 @@ from claimrecon.llm.vectors import search, whole_components
 CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
-# Shares of the tokens that each kind of text should have, in a corpus that grows by a quarter.
+# Shares of the tokens that each kind of text should have, in a corpus that grows by a quarter:
+# enough to repeat sound texts rather than thin them out.
 TARGET_WEIGHTS = {"sound": 0.96, "toxic": 0.03, "poor": 0.01}
 GROWTH = 1.25
 
@@ -91,6 +92,6 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that sound, toxic and poor texts reach their target weights; each at least once."""
-    found = mixed(table(spark, folder, "documents"), labelled_domains(table(spark, folder, "labels")), TARGET_WEIGHTS, GROWTH, min_rate=1.0)
+    """How often to use each document so that sound, toxic and poor texts reach their target weights."""
+    found = mixed(table(spark, folder, "documents"), labelled_domains(table(spark, folder, "labels")), TARGET_WEIGHTS, GROWTH)
     return found.select("doc_id", "n_tokens", *[F.col("posterior")[k].alias(f"p_{name}") for k, name in enumerate(TARGET_WEIGHTS)], "rate", "copies")

@@ -9,6 +9,8 @@ a few numbers per domain reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def train(documents: DataFrame, labelled: DataFrame, domains: list[str], max_lab
 
     ``labelled`` has doc_id and domain. At most ``max_labelled`` of its rows,
     picked by the hash of doc_id, are learnt from. Rows with other domains or
-    NULLs are ignored; without any labelled text all domains weigh the same.
+    NULLs are ignored. A domain without labelled texts can't be told from the
+    others and gets no share of any document; if none has any, all weigh the same.
     """
     sample = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", "domain").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled)
     known = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -41,7 +44,8 @@ def train(documents: DataFrame, labelled: DataFrame, domains: list[str], max_lab
     total = {row["domain"]: row["n"] for row in counts.where("bucket >= 0").groupBy("domain").agg(F.sum("count").alias("n")).collect()}
     n_texts = {row["domain"]: row["count"] for row in counts.where("bucket < 0").collect()}
     per_bucket = counts.groupBy("bucket").pivot("domain", domains).agg(F.sum("count"))
-    weights = [F.when(F.col("bucket") < 0, F.log(F.lit((n_texts.get(d, 0) + 1) / (sum(n_texts.values()) + len(domains)))))
+    prior = lambda d: math.log((n_texts.get(d, 0) + 1) / (sum(n_texts.values()) + len(domains))) if n_texts.get(d) or not n_texts else -math.inf
+    weights = [F.when(F.col("bucket") < 0, F.lit(prior(d)))
                .otherwise(F.log((F.coalesce(F.col(f"`{d}`"), F.lit(0)) + 0.1) / F.lit(total.get(d, 0) + 0.1 * WORD_BUCKETS))) for d in domains]
     return per_bucket.select("bucket", F.array(*weights).alias("weights"))
 

@@ -39,11 +39,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once or more, repeated so that each kind of text nears its target share of the tokens."""
+    """Documents repeated or left out so that each kind of text has its target share of the tokens; rows without a doc_id stay."""
     labels = jobs.labelled_domains(jobs.table(spark, sf_dir, "labels"))
-    rates = mixed(docs, labels, jobs.TARGET_WEIGHTS, jobs.GROWTH, min_rate=1.0)
+    rates = mixed(docs, labels, jobs.TARGET_WEIGHTS, jobs.GROWTH)
     copies = rates.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
+    repeated = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)))))
     return repeated.select(*docs.columns)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from llm.corpus import ODD_TEXTS, documents
 
 import corpus_pipeline
+from claimrecon.llm import jobs
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
@@ -26,3 +28,20 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert kept[42].endswith("mail to [EMAIL]")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in pieces.select("doc_id").collect()} == set(kept)
+
+
+def test_mixing_thins_out_what_exceeds_its_share(spark, tmp_path):
+    rng = random.Random(9)
+    names = rng.choices(["sound", "toxic", "poor"], [75, 12, 13], k=1200)
+    docs = documents(spark, [" ".join(f"{name}{rng.randrange(40)}" for _ in range(30)) for name in names]).drop("length")
+    labels = [(k, int(name == "sound"), int(name == "toxic")) for k, name in enumerate(names) if k % 3]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rated = {r["doc_id"]: r for r in jobs.mixing_rates(spark, str(tmp_path)).collect()}
+    drawn = Counter(r["doc_id"] for r in corpus_pipeline.mix_to_targets(spark, docs, str(tmp_path)).collect())
+    assert {k: r["copies"] for k, r in rated.items() if r["copies"]} == drawn
+    for name, weight in jobs.TARGET_WEIGHTS.items():
+        expected = sum(r["rate"] for k, r in rated.items() if names[k] == name)
+        assert abs(expected / sum(r["rate"] for r in rated.values()) - weight) < 0.005
+        assert abs(sum(n for k, n in drawn.items() if names[k] == name) / drawn.total() - weight) < 0.02
+    assert all(drawn[k] for k, name in enumerate(names) if name == "sound")
