@@ -68,8 +68,8 @@ def identifiers(text: str) -> list[Span]:
     return sorted(spans)
 
 
-# Cyrillic and Greek letters that look like Latin ones, and other signs for "@", "." and "+".
-LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТУХІЈЅαοντρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ․。﹒﹫﹢", "aeopcyxijsdhlABEKMHOPCTYXIJSaovtpABEZHIKMNOPTYX...@+", strict=True))
+# Cyrillic, Greek and other letters that look like plain Latin ones, and other signs for "@", "." and "+".
+LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТУХІЈЅαοντρΑΒΕΖΗΙΚΜΝΟΡΤΥΧıİſ․。﹒﹫﹢", "aeopcyxijsdhlABEKMHOPCTYXIJSaovtpABEZHIKMNOPTYXiIs...@+", strict=True))
 FULL_WIDTH = {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
 LOOKS_LIKE = str.maketrans(LOOKALIKES | FULL_WIDTH)
 DISGUISED = re.compile("[" + "".join(LOOKALIKES) + "\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]")
@@ -86,14 +86,16 @@ REWRITE = re.compile(
     rf"|(?P<digit>\b{DIGIT}\b)"
     rf"|(?P<gap>(?<=[eorxnt])[ -](?={DIGIT}\b))"
     r"|(?P<hidden>[\u200b-\u200d\u2060\ufeff\xad]+)", re.IGNORECASE)
-SPELLED = re.compile(rf"\b{DIGIT}[ -]{DIGIT}\b", re.IGNORECASE)
+# A spelled digit beside another digit, spelled or not, with only what identifiers have between digits.
+SPELLED = re.compile(rf"{DIGIT}[ ().-]+(?:[0-9]|{DIGIT})|[0-9][ ().-]+{DIGIT}")
 
 
 def may_hide(text: str) -> bool:
-    """Whether any rewriting could bring out an identifier."""
+    """Whether any rewriting could bring out an identifier; a spelled digit on its own can't."""
     folded = text.lower()
     return (" dot " in folded or "dot" in folded and re.search(r"[\[({<] ?dot", folded) is not None
             or re.search(r"[\[({<] ?at ?[\])}>]", folded) is not None
+            or "plus " in folded and re.search(rf"plus (?:[0-9]|{DIGIT})", folded) is not None
             or not text.isascii() and DISGUISED.search(text) is not None
             or SPELLED.search(folded) is not None)
 
