@@ -35,7 +35,8 @@ def balanced_shards(rows: DataFrame, shards: int, size: str = "size", order: lis
     inside = W.partitionBy("_part").orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow)
     placed = staged.withColumn("_to", F.sum(size).over(inside)).withColumn("_row", F.count("*").over(inside)).join(F.broadcast(offsets), "_part")
     middle = 2 * (F.col("_bytes_before") + F.col("_to")) - F.col(size)
-    shard = F.floor(middle.cast("decimal(38,0)") * shards / (2 * F.col("_total"))).cast("int")
+    # Whole-number division: a rounded quotient could lift the last rows of a large input into a shard too many.
+    shard = F.call_function("div", middle.cast("decimal(38,0)") * shards, (2 * F.col("_total")).cast("decimal(38,0)")).cast("int")
     placed = placed.withColumn("shard", shard).withColumn("_rank", F.col("_rows_before") + F.col("_row"))
     first = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))  # one row per shard
     return placed.join(F.broadcast(first), "shard").select(*rows.columns, "shard", (F.col("_rank") - F.col("_first")).alias("slot"))

@@ -85,3 +85,10 @@ def test_few_or_equal_rows(spark, n):
     rows = spark.range(n).select(F.lit(None).cast("long").alias("id"), F.lit(3).cast("long").alias("size"))
     placed = balanced_shards(rows, 4).collect()
     assert len(placed) == n and len({(r["shard"], r["slot"]) for r in placed}) == n
+
+
+def test_small_last_row_of_a_large_input_stays_in_the_last_shard(spark):
+    rows = spark.range(301).select("id", F.when(F.col("id") == 300, 500).otherwise(100_000_000).cast("long").alias("size"))
+    placed = {r["id"]: r["shard"] for r in balanced_shards(rows, 16).collect()}
+    total = 300 * 100_000_000 + 500
+    assert placed == {k: (2 * k + 1) * 100_000_000 * 16 // (2 * total) for k in range(300)} | {300: 15}
