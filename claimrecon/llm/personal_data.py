@@ -78,14 +78,17 @@ DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five"
 DIGIT = "(?:" + "|".join(DIGITS) + ")"
 BRACKETED = r"[ ]?[\[({{<][ ]?{}[ ]?[\])}}>][ ]?"
 # What each part of the rewriting pattern turns into; digits are looked up, invisible characters vanish.
-REWRITES = {"at": "@", "dot": ".", "plus": "+", "hidden": "", "gap": ""}
+REWRITES = {"at": "@", "bare": "@", "dot": ".", "plus": "+", "hidden": "", "gap": ""}
 REWRITE = re.compile(
     rf"(?P<at>{BRACKETED.format('at')}|(?<=[a-z0-9]) at (?!(?:the|an?|this|that|each|every|one) )(?=[a-z0-9-]+(?: dot |{BRACKETED.format('dot')})[a-z]))"
+    r"|(?P<bare>(?<=[a-z0-9]) at (?=[a-z0-9-]+\.[a-z]))"
     rf"|(?P<dot>{BRACKETED.format('dot')}|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     rf"|(?P<plus>\bplus (?={DIGIT}\b|[0-9]))"
     rf"|(?P<digit>\b{DIGIT}\b)"
     rf"|(?P<gap>(?<=[eorxnt])[ -](?={DIGIT}\b))"
     r"|(?P<hidden>[\u200b-\u200d\u2060\ufeff\xad]+)", re.IGNORECASE)
+# Words such as jane.doe, j_doe or jane99, which stand before an "at" in addresses rather than in sentences.
+LOCAL_PART = re.compile(r"[a-z][a-z0-9._%+-]*(?<=[a-z0-9])[._0-9][a-z0-9]", re.IGNORECASE)
 # A spelled digit beside another digit, spelled or not, with only what identifiers have between digits.
 SPELLED = re.compile(rf"{DIGIT}[ ().-]+(?:[0-9]|{DIGIT})|[0-9][ ().-]+{DIGIT}")
 
@@ -95,11 +98,19 @@ def may_hide(text: str) -> bool:
     folded = text.lower()
     return (" dot " in folded or "dot" in folded and re.search(r"[\[({<] ?dot", folded) is not None
             or re.search(r"[\[({<] ?at ?[\])}>]", folded) is not None
+            or re.search(r" at [a-z0-9-]+\.[a-z]", folded) is not None
             or "plus " in folded and re.search(rf"plus (?:[0-9]|{DIGIT})", folded) is not None
             or not text.isascii() and DISGUISED.search(text) is not None
             or SPELLED.search(folded) is not None)
 
 
+def follows_local_part(text: str, place: int) -> bool:
+    start = place
+    while start and text[start - 1] in LOCAL_CHARS:
+        start -= 1
+    return LOCAL_PART.match(text, start, place) is not None
+
+
 def hidden_identifiers(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that only the rewritten text shows, as spans of ``text`` that touch no known one."""
     if not may_hide(text):
@@ -111,6 +122,8 @@ def hidden_identifiers(text: str, known: list[Span]) -> list[Span]:
         kind = found.lastgroup
         if kind == "gap" and last_digit != found.start():
             continue  # only between two spelled digits
+        if kind == "bare" and not follows_local_part(plain, found.start()):
+            continue
         new = DIGITS[found[0].lower()] if kind == "digit" else REWRITES[kind]
         last_digit = found.end() if kind == "digit" else -1
         out += (plain[done:found.start()], new)
