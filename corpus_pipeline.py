@@ -18,7 +18,7 @@ from claimrecon.llm.near_duplicates import near_duplicates
 from claimrecon.llm.packing import pack_documents
 from claimrecon.llm.personal_data import masked
 from claimrecon.llm.repetition import keeps, repetition
-from claimrecon.operators.sizing import scratch_root
+from claimrecon.operators.sizing import materialize, scratch_root
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +27,14 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id; rows without a doc_id stay."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group, the one with the smallest doc_id; doc_ids may repeat or be NULL."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = materialize(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row"))
+    others = groups.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

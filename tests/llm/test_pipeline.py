@@ -45,3 +45,11 @@ def test_mixing_thins_out_what_exceeds_its_share(spark, tmp_path):
         assert abs(expected / sum(r["rate"] for r in rated.values()) - weight) < 0.005
         assert abs(sum(n for k, n in drawn.items() if names[k] == name) / drawn.total() - weight) < 0.02
     assert all(drawn[k] for k, name in enumerate(names) if name == "sound")
+
+
+def test_near_duplicates_are_dropped_by_row_where_doc_ids_repeat(spark):
+    same, other, third = (" ".join(f"{name}{k}" for k in range(80)) for name in "abc")
+    rows = [(7, same), (7, same), (8, other), (8, same), (3, same + " end"), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, same + " end"), (8, other), (None, third)])
