@@ -31,6 +31,7 @@ from claimrecon.operators.sizing import materialize
 SUBSET = 3
 SMALLEST_PARTNERED = 3  # sets of one or two shingles are similar to equal sets only
 SCAN_ROWS = 4  # times that a key of a scanned list is shuffled, against once for an enumerated subset
+LEAST_PERCENT = 67  # below, different sets can be similar that share fewer than SUBSET shingles
 LARGEST_ENUMERATED = 64
 LOOKS = 2  # times that sets are compared with promising partners before all remaining pairs are
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1 << 16
@@ -324,8 +325,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     reach. A text with fewer words is one shingle. Texts that are NULL or have
     no word have no shingles and are their own component. Rows with a NULL
     doc_id can't be named and are left out; repeated rows are returned each.
-    Other columns are not read.
+    Other columns are not read. ``percent`` must be 67 to 100.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be {LEAST_PERCENT} to 100, not {percent}")
     parts = PARTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = materialize(find_shared(shingle_blocks(documents, width, parts), parts), "shingles")
     sets = materialize(candidate_sets(blocks, percent), "sets")

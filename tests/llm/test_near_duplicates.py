@@ -72,3 +72,9 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).selectExpr("id as a", "id - 1 as b").union(spark.range(300, 310).selectExpr("id as a", "300L as b"))
     roots = {r["node"]: r["root"] for r in connected_components(edges).collect()}
     assert roots == {k: 0 for k in range(1, 200)} | {k: 300 for k in range(301, 310)}
+
+
+@pytest.mark.parametrize("percent", [50, 66, 101])
+def test_similarities_that_the_join_could_miss_are_rejected(spark, percent):
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicates(documents(spark), percent=percent)
