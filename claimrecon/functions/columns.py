@@ -34,6 +34,18 @@ def service_date(primary: Column | str, fallback: Column | str) -> Column:
     return F.coalesce(p, f).cast("date")
 
 
+def month_index(year_month_int: Column | str) -> Column:
+    """A ``YYYYMM`` month as a running number, so that months can be subtracted."""
+    m = F.col(year_month_int) if isinstance(year_month_int, str) else year_month_int
+    return F.floor(m / 100).cast("int") * 12 + m % 100
+
+
+def index_month(index: Column | str) -> Column:
+    """The ``YYYYMM`` integer of a running month number, the inverse of ``month_index``."""
+    i = (F.col(index) if isinstance(index, str) else index) - 1
+    return (F.floor(i / 12) * 100 + i % 12 + 1).cast("int")
+
+
 def zero_fill(value: Column | str, data_type: str = "decimal(18,2)") -> Column:
     """Replace a missing measure by zero of the same type; negatives stay."""
     c = F.col(value) if isinstance(value, str) else value

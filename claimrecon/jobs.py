@@ -47,8 +47,23 @@ from claimrecon.operators.validity import (
     field_observations as observations_of,
     status_counts as counts_of,
 )
-from claimrecon.plans import build, diagnostics
-from claimrecon.plans.defaults import JOB_LATE_CUTOFF, JOB_PAYER_SELECTION, JOB_RUN_AT
+from claimrecon.plans import (
+    build,
+    code_review,
+    completion,
+    diagnostics,
+    enrollment_flow,
+    reconciliation,
+    stored_outputs,
+    summary_review,
+)
+from claimrecon.plans.defaults import (
+    JOB_LATE_CUTOFF,
+    JOB_OUTLIER_THRESHOLD,
+    JOB_PAYER_SELECTION,
+    JOB_RUN_AT,
+    JOB_VALUATION_MONTH,
+)
 from claimrecon.plans.summary import monthly_summary as summary_job
 from claimrecon.plans.summary import SummaryParts
 from claimrecon.plans.validity import (
@@ -251,6 +266,53 @@ def unenrolled_claims_monthly(spark: SparkSession, folder: str) -> DataFrame:
                                                  t.calendar)
 
 
+def raw_core_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw against curated medical lines per series and month: kept, lost, added and changed."""
+    t = _tables(spark, folder)
+    return reconciliation.raw_core_reconciliation(t.medical_claim, t.core_medical_claim, t.calendar)
+
+
+def enrollment_claim_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """People with claims by how their enrollment spells the same series."""
+    t = _tables(spark, folder)
+    return reconciliation.enrollment_claim_overlap(t.member_months, t.core_medical_claim, t.calendar)
+
+
+def unmatched_claim_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the summary leaves claim lines out for lack of enrollment."""
+    t = _tables(spark, folder)
+    return reconciliation.unmatched_claim_causes(t.member_months, t.core_medical_claim, t.calendar)
+
+
+def paid_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and dollars per data source at every step from the raw feed to the summary."""
+    t = _tables(spark, folder)
+    return reconciliation.paid_bridge(t.medical_claim, t.core_medical_claim, t.member_months, t.calendar,
+                                      _summary(spark, folder))
+
+
+def completed_paid_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """What each service month's paid amount will reach once late payments are in."""
+    t = _tables(spark, folder)
+    return completion.completed_paid_monthly(t.member_months, t.core_medical_claim, t.calendar, JOB_VALUATION_MONTH)
+
+
+def enrollment_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """New, returned, moved and dropped people per series and month."""
+    t = _tables(spark, folder)
+    return enrollment_flow.enrollment_roll_forward(t.member_months, t.calendar)
+
+
+def summary_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Series-months whose enrollment, claims or spend break with the year before."""
+    return summary_review.summary_outliers(_summary(spark, folder, fold_blanks=True), JOB_OUTLIER_THRESHOLD)
+
+
+def pmpm_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Membership mix, use, price and series changes behind the yearly change of paid per member month."""
+    return summary_review.pmpm_change_drivers(_summary(spark, folder, fold_blanks=True))
+
+
 def series_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """How each series family is spelt (NULL against '') in enrollment and claims."""
     t = _tables(spark, folder)
@@ -509,6 +571,16 @@ def provider_validity_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.provider_validity_monthly(_validity_inputs(t))
 
 
+def code_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed codes that invalid spellings stand for, with the lines a correction would mend."""
+    return code_review.code_corrections(_validity_inputs(_tables(spark, folder)))
+
+
+def code_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a feed's codes shift away from the year before."""
+    return code_review.code_mix_drift(_validity_inputs(_tables(spark, folder)))
+
+
 def undated_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return diagnostics.undated_claim_lines(t.core_medical_claim, t.medical_claim,
@@ -562,3 +634,15 @@ def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
 def reconciliation_build(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild both stored outputs; one row per table with the rows stored."""
     return build.reconciliation_build(spark, _tables(spark, folder), JOB_RUN_AT)
+
+
+def output_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild both stored outputs and list their columns with types and descriptions."""
+    reconciliation_build(spark, folder)
+    return stored_outputs.output_data_dictionary(spark)
+
+
+def output_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild both stored outputs and store the rows that pass and fail the data tests apart."""
+    reconciliation_build(spark, folder)
+    return stored_outputs.output_quarantine(spark)

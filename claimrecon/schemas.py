@@ -53,10 +53,10 @@ MONTHLY_SUMMARY_DDL = (
     "claim_lines bigint COMMENT 'Claim lines of enrolled people', "
     "paid_amount decimal(28,2) COMMENT 'Paid on those lines, net of reversals', "
     "members_with_claims bigint COMMENT 'Enrolled people with a claim line in the month', "
-    "pct_members_with_claims double COMMENT 'Members with claims per member month', "
-    "claims_per_1000 double COMMENT 'Claims per thousand member months', "
-    "pmpm_paid double COMMENT 'Paid per member month', "
-    "avg_paid_per_claim double COMMENT 'Paid per claim', "
+    "pct_members_with_claims double COMMENT 'Members with claims divided by member months', "
+    "claims_per_1000 double COMMENT 'Claims divided by member months, times 1000', "
+    "pmpm_paid double COMMENT 'Paid amount divided by member months', "
+    "avg_paid_per_claim double COMMENT 'Paid amount divided by claims', "
     + _STAMP_DDL
 )
 
@@ -69,11 +69,11 @@ MAPPING_VALIDITY_DDL = (
     "invalid_claim_lines bigint COMMENT 'Lines whose code is not listed', "
     "null_claim_lines bigint COMMENT 'Lines without a code', "
     "not_applicable_claim_lines bigint COMMENT 'Lines of a claim type that does not use the field', "
-    "valid_rate double COMMENT 'Share of all lines with a listed code', "
-    "invalid_rate double COMMENT 'Share of all lines with an unlisted code', "
-    "null_rate double COMMENT 'Share of all lines without a code', "
-    "not_applicable_rate double COMMENT 'Share of all lines that do not use the field', "
-    "valid_rate_applicable double COMMENT 'Share of applicable lines with a listed code', "
+    "valid_rate double COMMENT 'Lines with a listed code divided by all dated lines', "
+    "invalid_rate double COMMENT 'Lines with an unlisted code divided by all dated lines', "
+    "null_rate double COMMENT 'Lines without a code divided by all dated lines', "
+    "not_applicable_rate double COMMENT 'Lines that do not use the field divided by all dated lines', "
+    "valid_rate_applicable double COMMENT 'Lines with a listed code divided by applicable lines', "
     + _STAMP_DDL
 )
 
