@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrecon.llm.exact_duplicates import exact_duplicates
+from claimrecon.llm.lexical_search import lexical_search
 from claimrecon.llm.mixing import mixed
 from claimrecon.llm.near_duplicates import near_duplicates
 from claimrecon.llm.packing import pack_documents
@@ -86,6 +88,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return search(vectors, F.col("vec_id") % 20 == 0, 20)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by shared terms."""
+    return lexical_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 50)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and which of them is kept."""
+    return exact_duplicates(table(spark, folder, "documents"))
+
+
 def labelled_domains(labels: DataFrame) -> DataFrame:
     """doc_id and domain of labelled documents."""
     return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor").alias("domain"))
