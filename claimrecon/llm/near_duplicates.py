@@ -33,8 +33,9 @@ SMALLEST_PARTNERED = 3  # sets of one or two shingles are similar to equal sets
 SCAN_ROWS = 4  # times that a key of a scanned list is shuffled, against once for an enumerated subset
 LEAST_PERCENT = 67  # below, different sets can be similar that share fewer than SUBSET shingles
 LARGEST_ENUMERATED = 64
+KEYS_BEFORE = 8
 LOOKS = 2  # times that sets are compared with promising partners before all remaining pairs are
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1 << 16
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1 << 16
 PARTS_PER_PARTITION = 2  # of the shuffle; a task handles one part at a time
 BLOCKS = "part int, kind string, ids binary, sets binary, sizes binary, shingles binary, owners binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -115,8 +116,8 @@ def shingle_blocks(documents: DataFrame, width: int, parts: int) -> DataFrame:
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, held, hashes = [], [], 0, WordHashes()
         for batch in batches:
-            for doc, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()).to_pylist(), strict=True):
-                words = (text or b"").lower().split()  # of bytes, which folds and splits ASCII only
+            for doc, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()), strict=True):
+                words = (text.as_py() or b"").lower().split()  # of bytes, which folds and splits ASCII only
                 ids.append(doc)
                 found.append(shingle_set(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), width))
                 held += len(found[-1])
@@ -206,7 +207,7 @@ def size_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def join_keys(size: Column, shared: Column, percent: int, boundary: int) -> Column:
-    """Subset keys of small sets; single shingles of large sets and of small ones that a large one may match."""
+    """Subset keys of small sets; single shingles of large sets and of small ones that a large one may match; in order."""
     @F.arrow_udf("array<long>")
     def keys(sizes: pa.Array, held: pa.Array) -> pa.Array:
         out = []
@@ -217,12 +218,23 @@ def join_keys(size: Column, shared: Column, percent: int, boundary: int) -> Colu
                 own = [xxhash.xxh3_64_intdigest(np.array(x, np.uint64).tobytes()) for x in combinations(first, SUBSET)]
             if 100 * n > percent * boundary:
                 own += values[:keys_needed(n, len(values), percent, 1)].tolist()
-            out.append(np.array(own, np.uint64).view(np.int64))
+            out.append(np.sort(np.array(own, np.uint64).view(np.int64)))
         return pa.array(out, pa.list_(pa.int64()))
 
     return keys(size, shared)
 
 
+def keyed(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
+    """One row for each set and key, with the few keys that come ``before`` it in the set's order.
+
+    Two sets have none of them in common at their first common key, and mostly
+    some at any later one. So pairs can be told that were met before.
+    """
+    keys = sets.select("set_id", "size", "n_shared", join_keys(F.col("size"), F.col("shared"), percent, boundary).alias("keys"))
+    return keys.select("set_id", "size", "n_shared", "keys", F.posexplode("keys").alias("at", "key")).withColumn(
+        "before", F.slice("keys", F.greatest(F.col("at") - KEYS_BEFORE, F.lit(0)) + 1, F.least("at", F.lit(KEYS_BEFORE)))).drop("keys", "at")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set_ids whose Jaccard similarity is ``percent`` or more."""
     @F.arrow_udf("long")
@@ -288,8 +300,7 @@ def best_in_main(open_: DataFrame, turn: int, percent: int) -> DataFrame:
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """node and root of every set that similar pairs connect to a smaller set_id."""
     boundary = size_boundary(sets, percent)
-    members = materialize(
-        sets.select("set_id", "size", "n_shared", F.explode(join_keys(F.col("size"), F.col("shared"), percent, boundary)).alias("key")), "keys")
+    members = materialize(keyed(sets, percent, boundary), "keys")
 
     links, roots = None, None
     for turn in range(LOOKS):
@@ -304,15 +315,16 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     most = F.least(100 * F.col("size") / percent, F.col("n_shared") * (100 + percent) / percent - F.col("size"))
     least = F.col("size") * percent / 100
     outside = open_.where("root <> main and " + f"n_shared * {100 + percent} >= {percent} * size * (1 + {percent} / 100)").select(
-        "key", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("n_shared").alias("shared_a"), F.col("root").alias("root_a"), F.col("bits").alias("bits_a"),
+        "key", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("n_shared").alias("shared_a"), F.col("root").alias("root_a"), F.col("bits").alias("bits_a"), F.col("before").alias("before_a"),
         F.explode(F.sequence(band(least), F.greatest(band(least), band(most)))).alias("band"))
-    others = open_.select("key", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("n_shared").alias("shared_b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"),
+    others = open_.select("key", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("n_shared").alias("shared_b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"), F.col("before").alias("before_b"),
                           (F.col("root") == F.col("main")).alias("in_main"), band(F.col("size")).alias("band"))
     apart = differing_bits("bits_a", "bits_b") + F.col("size_a") - F.col("shared_a") + F.col("size_b") - F.col("shared_b")
     pairs = outside.join(others, ["key", "band"]).where(
         (F.col("root_a") != F.col("root_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
         & ((100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("size_a") + F.col("size_b")))
-        & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))).select("a", "b").distinct()
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        & ~F.arrays_overlap("before_a", "before_b")).select("a", "b").distinct()
     return connected_components(links.union(similar(pairs, sets, percent)))
 
 

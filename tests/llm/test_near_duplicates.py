@@ -62,6 +62,17 @@ def test_components_equal_direct_ones(spark, seed):
     assert sorted(map(tuple, near_duplicates(documents(spark, texts)).collect())) == directly(texts)
 
 
+def test_one_large_group_beside_sets_that_just_miss_and_just_meet(spark):
+    """Copies of one text differ in their last words; others share so much of it that similarity is 74 or 76 %."""
+    base = [f"w{k}" for k in range(100)]
+    near = [" ".join(base[:96] + [f"n{k}"]) for k in range(300)]
+    miss = [" ".join(base[:86] + [f"m{k}x{j}" for j in range(16)]) for k in range(40)]
+    meet = [" ".join(base[:88] + [f"o{k}x{j}" for j in range(12)]) for k in range(40)]
+    texts = [*near, *miss, *meet, " ".join(base)]
+    found = near_duplicates(documents(spark, texts)).collect()
+    assert sorted(map(tuple, found)) == directly(texts)
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = documents(spark, ["a b c", "a b c"]).selectExpr("if(doc_id = 0, null, doc_id) as doc_id", "text")
