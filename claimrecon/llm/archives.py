@@ -153,3 +153,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                    http.decode("utf-8", "replace"), digest, int(fields["Payload-Length"]), None if revisit else payload)
 
     return from_files(spark, path, RECORDS, rows)
+
+
+def with_originals(records: DataFrame, name: str) -> DataFrame:
+    """Add ``refers_to``, the column ``name`` of the record that a revisit refers to; NULL for other records.
+
+    Only revisits are joined, so the many records that refer to nothing stay where they are.
+    """
+    originals = records.where("refers_to_id is null").select(F.col("record_id").alias("refers_to_id"), F.col(name).alias("refers_to"))
+    revisits = records.where("refers_to_id is not null").join(originals, "refers_to_id", "left")
+    return revisits.unionByName(records.where("refers_to_id is null").withColumn("refers_to", F.lit(None).cast(records.schema[name].dataType)))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONGEST_TEXT = 20_000_000  # limit of Spark's JSON parser for one string
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Control strings of this and other common templates, without their first character.
 ESCAPED = r"([<\[])(?=\|im_start\|>|\|im_sep\|>|\|im_end\|>|/?s>|/?INST\]|/?SYS>|\|endoftext\|>)"
@@ -47,8 +48,15 @@ def field_paths(record: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """conv_id and ``turns`` of JSON records; NULL if the layout is not declared or it is no JSON. NULL texts and roles become ''."""
-    read = records.select("conv_id", F.try_parse_json("record").alias("v")).withColumn("fingerprint", F.xxhash64(field_paths(F.col("v"))))
+    """conv_id and ``turns`` of JSON records; NULL if the layout is not declared or it is no JSON. NULL texts and roles become ''.
+
+    The parser takes strings of up to 20 million characters. A longer record that
+    it can't read fails the job instead of losing the conversation.
+    """
+    parsed = F.try_parse_json("record")
+    too_long = F.concat(F.lit("can't read the record of conversation "), F.col("conv_id").cast("string"), F.lit(f": a text may have over {LONGEST_TEXT} characters"))
+    checked = F.when(parsed.isNull() & (F.length("record") > LONGEST_TEXT), F.raise_error(too_long).cast("variant")).otherwise(parsed)
+    read = records.select("conv_id", checked.alias("v")).withColumn("fingerprint", F.xxhash64(field_paths(F.col("v"))))
     turns = F.expr("case fingerprint " + " ".join(f"when xxhash64('{x.paths}') then {x.turns}" for x in LAYOUTS) + " end")
     return read.select("conv_id", F.transform(turns, lambda x: F.struct(
         F.coalesce(x["role"], F.lit("")).alias("role"), F.coalesce(x["text"], F.lit("")).alias("text"))).alias("turns"))

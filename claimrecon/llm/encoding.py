@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 BATCH_BYTES = 1 << 20
+ENTRY_BYTES = 170  # of a remembered piece, besides its content
 
 
 @lru_cache(maxsize=2)
@@ -44,22 +45,24 @@ class PieceEncoder:
     """Remembers what each distinct piece encodes to.
 
     ``value`` turns the tokenizer's encoding of a piece into what is kept.
-    At ``max_entries`` remembered pieces the memory starts afresh, which
-    bounds a worker's size and changes no result.
+    Once what is remembered takes about ``max_bytes``, the memory starts afresh,
+    which bounds a worker's size and changes no result.
     """
 
-    def __init__(self, definition: str, value: Callable, max_entries: int = 800_000):
+    def __init__(self, definition: str, value: Callable, max_bytes: int = 160 << 20):
         self._tokenizer = load_tokenizer(definition)
         self._value = value
-        self._max_entries = max_entries
+        self._max_bytes = max_bytes
+        self._held = 0
         self._known: dict = {}
 
     def lookup(self, pieces: Iterable) -> Callable:
         """A function from each of ``pieces`` (str, or bytes in UTF-8) to its value."""
         wanted = set(pieces)
-        if len(self._known) > self._max_entries:
-            self._known = {}
+        if self._held > self._max_bytes:
+            self._known, self._held = {}, 0
         missing = sorted(wanted.difference(self._known), key=len)
+        self._held += sum(ENTRY_BYTES + 5 * len(piece) for piece in missing)  # a piece, and up to 4 bytes of ids for each of its own
         for batch in batches_by_size(missing):
             texts = [x.decode() if isinstance(x, bytes) else x for x in batch]
             encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

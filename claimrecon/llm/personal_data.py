@@ -9,7 +9,8 @@ from. Identifiers found there are mapped back to spans of the source text.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -70,37 +71,56 @@ def identifiers(text: str) -> list[Span]:
 
 # Cyrillic, Greek and other letters that look like plain Latin ones, and other signs for "@", "." and "+".
 LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТУХІЈЅαοντρΑΒΕΖΗΙΚΜΝΟΡΤΥΧıİſ․。﹒﹫﹢", "aeopcyxijsdhlABEKMHOPCTYXIJSaovtpABEZHIKMNOPTYXiIs...@+", strict=True))
-FULL_WIDTH = {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
-LOOKS_LIKE = str.maketrans(LOOKALIKES | FULL_WIDTH)
-DISGUISED = re.compile("[" + "".join(LOOKALIKES) + "\uff01-\uff5e\u200b-\u200d\u2060\ufeff\xad]")
+HIDDEN = re.compile("[\u200b-\u200d\u2060\ufeff\xad]+")
+
+
+class PlainCharacters(dict):
+    """What each character stands for: a look-alike, a compatible form such as a bold letter, or a digit of any script."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        compatible = unicodedata.normalize("NFKC", char)
+        plain = LOOKALIKES.get(char) or (compatible if len(compatible) == 1 and compatible.isascii() else str(unicodedata.digit(char, char)))
+        self[code] = plain if code > 127 else char
+        return self[code]
+
+
+PLAIN = PlainCharacters()
+
+
+def is_disguised(text: str) -> bool:
+    """Whether a character stands for a plain one or can't be seen."""
+    return any(PLAIN[ord(c)] != c or HIDDEN.match(c) for c in set(text) if c > "\x7f")
+
 
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 DIGIT = "(?:" + "|".join(DIGITS) + ")"
 BRACKETED = r"[ ]?[\[({{<][ ]?{}[ ]?[\])}}>][ ]?"
-# What each part of the rewriting pattern turns into; digits are looked up, invisible characters vanish.
-REWRITES = {"at": "@", "bare": "@", "dot": ".", "plus": "+", "hidden": "", "gap": ""}
+# What each part of the rewriting pattern turns into; digits are looked up.
+REWRITES = {"at": "@", "bare": "@", "dot": ".", "plus": "+", "gap": ""}
 REWRITE = re.compile(
     rf"(?P<at>{BRACKETED.format('at')}|(?<=[a-z0-9]) at (?!(?:the|an?|this|that|each|every|one) )(?=[a-z0-9-]+(?: dot |{BRACKETED.format('dot')})[a-z]))"
     r"|(?P<bare>(?<=[a-z0-9]) at (?=[a-z0-9-]+\.[a-z]))"
     rf"|(?P<dot>{BRACKETED.format('dot')}|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     rf"|(?P<plus>\bplus (?={DIGIT}\b|[0-9]))"
     rf"|(?P<digit>\b{DIGIT}\b)"
-    rf"|(?P<gap>(?<=[eorxnt])[ -](?={DIGIT}\b))"
-    r"|(?P<hidden>[\u200b-\u200d\u2060\ufeff\xad]+)", re.IGNORECASE)
+    rf"|(?P<gap>(?<=[eorxnt])[ -](?={DIGIT}\b))", re.IGNORECASE)
 # Words such as jane.doe, j_doe or jane99, which stand before an "at" in addresses rather than in sentences.
 LOCAL_PART = re.compile(r"[a-z][a-z0-9._%+-]*(?<=[a-z0-9])[._0-9][a-z0-9]", re.IGNORECASE)
 # A spelled digit beside another digit, spelled or not, with only what identifiers have between digits.
 SPELLED = re.compile(rf"{DIGIT}[ ().-]+(?:[0-9]|{DIGIT})|[0-9][ ().-]+{DIGIT}")
 
 
+TOP_DOMAIN = re.compile(r"\.[A-Za-z]{2,}\Z")
+
+
 def may_hide(text: str) -> bool:
-    """Whether any rewriting could bring out an identifier; a spelled digit on its own can't."""
+    """Whether rewriting words could bring out an identifier; a spelled digit on its own can't."""
     folded = text.lower()
     return (" dot " in folded or "dot" in folded and re.search(r"[\[({<] ?dot", folded) is not None
             or re.search(r"[\[({<] ?at ?[\])}>]", folded) is not None
             or re.search(r" at [a-z0-9-]+\.[a-z]", folded) is not None
             or "plus " in folded and re.search(rf"plus (?:[0-9]|{DIGIT})", folded) is not None
-            or not text.isascii() and DISGUISED.search(text) is not None
             or SPELLED.search(folded) is not None)
 
 
@@ -111,45 +131,87 @@ def follows_local_part(text: str, place: int) -> bool:
     return LOCAL_PART.match(text, start, place) is not None
 
 
-def hidden_identifiers(text: str, known: list[Span]) -> list[Span]:
-    """Identifiers that only the rewritten text shows, as spans of ``text`` that touch no known one."""
-    if not may_hide(text):
-        return []
-    plain = text.translate(LOOKS_LIKE)  # one for one, so places stay the same
+class Rewritten(NamedTuple):
+    """A text after a transducer, and where its pieces came from: even pieces were copied, odd ones replaced."""
+
+    text: str
+    places: list[int]
+    sources: list[int]
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """The span of the text before that gave [start, end)."""
+        first, last = (bisect_right(self.places, place) - 1 for place in (start, end - 1))
+        # Of a replaced piece, take all that it stands for.
+        begin = self.sources[first] + (0 if first % 2 else start - self.places[first])
+        return begin, self.sources[last + 1] if last % 2 else self.sources[last] + end - self.places[last]
+
+
+def rewrite(text: str, replacements: Iterator[tuple[int, int, str]]) -> Rewritten:
+    """Apply (start, end, new text) replacements, which come in order."""
     out, places, sources, at, done = [], [0], [0], 0, 0
+    for start, end, new in replacements:
+        out += (text[done:start], new)
+        at += start - done
+        places += (at, at + len(new))
+        sources += (start, end)
+        at, done = at + len(new), end
+    return Rewritten("".join([*out, text[done:]]), places, sources)
+
+
+def spelled_out(text: str) -> Iterator[tuple[int, int, str]]:
+    """Replacements for digits and signs written as words or in brackets."""
     last_digit = -1
-    for found in REWRITE.finditer(plain):
+    for found in REWRITE.finditer(text):
         kind = found.lastgroup
         if kind == "gap" and last_digit != found.start():
             continue  # only between two spelled digits
-        if kind == "bare" and not follows_local_part(plain, found.start()):
+        if kind == "bare" and not follows_local_part(text, found.start()):
             continue
-        new = DIGITS[found[0].lower()] if kind == "digit" else REWRITES[kind]
         last_digit = found.end() if kind == "digit" else -1
-        out += (plain[done:found.start()], new)
-        at += found.start() - done
-        places += (at, at + len(new))
-        sources += (found.start(), found.end())
-        at, done = at + len(new), found.end()
-    out.append(plain[done:])
-    normal = "".join(out)
-
-    def source(place: int) -> int:
-        k = bisect_right(places, place) - 1
-        return sources[k] + place - places[k]
-
-    spans, taken = [], sorted((s.start, s.end) for s in known)
-    for span in identifiers(normal):
-        start, end = source(span.start), source(span.end - 1) + 1
-        k = bisect_right(places, span.end - 1) - 1
-        if k % 2 and places[k] == span.end - 1:  # the last character is a rewritten one: take all it stands for
-            end = sources[k + 1]
-        clear = all(end <= a or b <= start for a, b in taken)
-        if clear and text[start:end] != normal[span.start:span.end]:
-            spans.append(Span(start, span.kind, end))
+        yield found.start(), found.end(), DIGITS[found[0].lower()] if kind == "digit" else REWRITES[kind]
+
+
+def hidden_identifiers(text: str, known: list[Span]) -> list[Span]:
+    """Identifiers that only the rewritten text shows, as spans of ``text`` that touch no known one.
+
+    Look-alikes are replaced one for one, then invisible characters vanish, then
+    words become signs and digits. Each step sees what the one before made, so
+    disguises may be combined.
+    """
+    disguised = not text.isascii() and is_disguised(text)
+    plain = text.translate(PLAIN) if disguised else text
+    steps = [rewrite(plain, ((m.start(), m.end(), "") for m in HIDDEN.finditer(plain)))] if disguised else []
+    seen = steps[0].text if steps else text
+    if may_hide(seen):
+        steps.append(rewrite(seen, spelled_out(seen)))
+    spans: list[Span] = []
+    for last in range(len(steps), 0, -1):  # the fully rewritten text counts first
+        taken, new, normal = joined_spans(known + spans), [], steps[last - 1].text
+        for span in identifiers(normal):
+            start, end = span.start, span.end
+            for step in reversed(steps[:last]):
+                start, end = step.source(start, end)
+            before = bisect_left(taken, [end, 0]) - 1
+            clear = before < 0 or taken[before][1] <= start
+            found = normal[span.start:span.end]
+            # Words such as "at" and "dot" also occur in sentences, so an address that needs them must end in letters.
+            if clear and text[start:end] != found and (KINDS[span.kind] != "email" or TOP_DOMAIN.search(found)):
+                new.append(Span(start, span.kind, end))
+        spans += new
     return spans
 
 
+def joined_spans(spans: list[Span]) -> list[list[int]]:
+    """[start, end] of what the spans cover, in order."""
+    out: list[list[int]] = []
+    for span in sorted(spans):
+        if out and span.start < out[-1][1]:
+            out[-1][1] = max(out[-1][1], span.end)
+        else:
+            out.append([span.start, span.end])
+    return out
+
+
 def find(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain identifiers, and those found in disguise."""
     known = identifiers(text) if text else []

@@ -45,13 +45,13 @@ def longest_repeats(symbols: np.ndarray) -> np.ndarray:
 
     order = np.argsort(symbols, kind="stable")
     first = starts(symbols[order])
-    rank = np.empty(n, np.int64)
+    rank = np.empty(n, np.int32 if n < 1 << 31 else np.int64)  # one array is kept for every doubling
     rank[order] = first
     levels, open_, width = [rank], order[tied(first)], 1
     while len(open_):
         after = open_ + width
         second = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
-        key = rank[open_] * (n + 1) + second
+        key = rank[open_].astype(np.int64) * (n + 1) + second
         sorting = np.argsort(key, kind="stable")
         open_, key = open_[sorting], key[sorting]
         group, first = rank[open_], starts(key)

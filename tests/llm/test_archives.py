@@ -7,7 +7,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from claimrecon.llm.archives import payload_digest, read_arc, read_warc, write_warc
+from claimrecon.llm.archives import payload_digest, read_arc, read_warc, with_originals, write_warc
 
 V1 = b"1 0 example\nURL IP-address Archive-date Content-type Archive-length\n"
 V2 = b"2 0 example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
@@ -37,9 +37,19 @@ def test_both_versions_round_trip(spark, tmp_path):
         assert row["record_type"] == ("revisit" if body in (b"", b"same") else "response")
         assert row["payload"] == (None if row["record_type"] == "revisit" else body)
     assert rows["http://a.example/4 b"]["refers_to_id"] == rows["http://b.example/same"]["record_id"]
+    named = {r["url"]: r["refers_to"] for r in with_originals(read_warc(spark, str(tmp_path / "warc")), "url").collect()}
+    assert len(named) == 9 and named["http://a.example/4 b"] == "http://b.example/same" and named["http://b.example/same"] is None
     assert rows["dns:b.example"]["record_type"] == "resource" and rows["http://b.example/"]["record_type"] == "response"
 
 
+def test_no_captures_give_no_records(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "one.arc").write_bytes(archive(1, V1, []))
+    captures = read_arc(spark, str(tmp_path / "arc")).withColumn("record_type", F.lit("clash"))
+    write_warc(captures, str(tmp_path / "warc"), F.col("url"))
+    assert with_originals(read_warc(spark, str(tmp_path / "warc")), "url").count() == 0
+
+
 def test_damaged_archive_fails(spark, tmp_path):
     (tmp_path / "bad.arc").write_bytes(archive(1, V1, []) + b"no header\n")
     with pytest.raises(Exception, match="not an ARC header line"):

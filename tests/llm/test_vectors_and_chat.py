@@ -55,3 +55,11 @@ def test_missing_values_and_unknown_layouts(spark):
     assert [rows[k] for k in range(3)] == [None] * 3
     assert rows[3] == "<|im_start|><|im_sep|><|im_end|>\n" and "assistant<|im_sep|><|im_end|>" in rows[4]
     assert format_chats(frame.limit(0)).count() == 0
+
+
+def test_text_beyond_the_parser_fails_with_its_conversation(spark):
+    long = spark.range(1).selectExpr("7L as conv_id", """concat('{"prompt": "', repeat('ab ', 7000000), '", "response": "ok"}') as record""")
+    with pytest.raises(Exception, match="record of conversation 7"):
+        format_chats(long).collect()
+    odd = spark.createDataFrame([(1, None), (2, "{no json"), (3, '{"other": 1}'), (4, '{"prompt": null, "response": "ok"}')], "conv_id long, record string")
+    assert [r["formatted"] is None for r in format_chats(odd).orderBy("conv_id").collect()] == [True, True, True, False]
