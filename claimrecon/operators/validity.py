@@ -149,13 +149,11 @@ def classify(observations: DataFrame, code_counts: DataFrame, rules: tuple[Field
         sizes = code_set_sizes(code_counts, wanted)
     small, large = split_code_sets(code_counts, wanted, max_broadcast_codes, sizes)
     key = ["code_set", "code"]
-    obs = observations
-    if small:
-        small_codes = code_counts.where(F.col("code_set").isin(small)).select(
-            *key, F.col("n").alias("_n_small"))
-        obs = obs.join(F.broadcast(small_codes), key, "left")
-    else:
-        obs = obs.withColumn("_n_small", F.lit(None).cast("bigint"))
+    # An empty code listed in a large set is looked up here too: at most one row per set, and
+    # the many lines without a code need no shuffle.
+    small_codes = code_counts.where(F.col("code_set").isin(small) | (F.col("code") == "")).select(
+        *key, F.col("n").alias("_n_small"))
+    obs = observations.join(F.broadcast(small_codes), key, "left")
     code_cols = ("code",) if keep_code else ()
     if not large:
         return obs.select(
