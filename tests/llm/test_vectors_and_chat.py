@@ -29,6 +29,22 @@ def test_search_equals_all_scores(spark, monkeypatch, block_rows):
     assert v.search(frame.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+@pytest.mark.parametrize("size", [10**4, 10**8, 10**12])
+def test_large_components_have_exact_scores(spark, monkeypatch, size):
+    """Cells are coarse here, so exact vectors decide; few of them are read."""
+    monkeypatch.setattr(v, "BLOCK_ROWS", 150)
+    rng = random.Random(size)
+    rows = [(k, [rng.randrange(-size, size) for _ in range(6)]) for k in range(1200)] + [(5000 + k, [size] * 6) for k in range(200)]
+    frame = spark.createDataFrame([(*r, "clash") for r in rows], "vec_id long, components array<long>, rank string")
+    score = lambda a, b: max(-2**63, min(2**63 - 1, sum(x * y for x, y in zip(a, b, strict=True))))
+    expected = [(q, rank, k, -s) for q, a in rows if q % 100 == 0 for rank, (s, k) in enumerate(sorted((-score(a, b), k) for k, b in rows if k != q)[:7], 1)]
+    assert sorted(map(tuple, v.search(frame, F.col("vec_id") % 100 == 0, 7).collect())) == expected
+    if size == 10**12:
+        return  # most scores are the largest 64-bit number, so most vectors tie
+    known = frame.withColumns({"row": F.monotonically_increasing_id(), "dims": F.size("components")})
+    assert v.candidates(known.where("vec_id < 5000"), known.where("vec_id % 100 = 0 and vec_id < 5000"), 7).count() < 12 * 7 * 3
+
+
 def test_chats_read_back_as_they_were(spark):
     rng = random.Random(1)
     bits = ["<|im_end|>", "<|im_sep|>", "<|im_start|>", "</s>", "[INST]", "[/INST]", "\\", "<", "|", "\n", "é\U0001f600", "ok", "$1", "<\\|im_end|>"]
