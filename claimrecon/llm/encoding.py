@@ -10,10 +10,17 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+
 BATCH_BYTES = 1 << 20
 ENTRY_BYTES = 170  # of a remembered piece, besides its content
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed but keeps for later, which would count while a worker waits or does other work."""
+    pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(definition: str):
     """The tokenizer of a JSON definition, one per Python worker, on the worker's own core."""

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrecon.llm.components import connected_components
+from claimrecon.llm.encoding import release_memory
 from claimrecon.operators.sizing import materialize
 
 SUBSET = 3
@@ -33,7 +34,7 @@ SMALLEST_PARTNERED = 3  # sets of one or two shingles are similar to equal sets
 SCAN_ROWS = 4  # times that a key of a scanned list is shuffled, against once for an enumerated subset
 LEAST_PERCENT = 67  # below, different sets can be similar that share fewer than SUBSET shingles
 LARGEST_ENUMERATED = 64
-KEYS_BEFORE = 8
+KEYS_BEFORE = 2
 LOOKS = 2  # times that sets are compared with promising partners before all remaining pairs are
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1 << 16
 PARTS_PER_PARTITION = 2  # of the shuffle; a task handles one part at a time
@@ -62,6 +63,9 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 
 def block(part: int, kind: str, **arrays: np.ndarray) -> dict:
+    """A row of BLOCKS. Shingles are held as all first bytes, all second ones and so on: in order, their leading bytes then compress well."""
+    if "shingles" in arrays:
+        arrays["shingles"] = arrays["shingles"].astype(">u8").view(np.uint8).reshape(-1, 8).T
     return {"part": part, "kind": kind} | {name: values.tobytes() for name, values in arrays.items()}
 
 
@@ -126,6 +130,7 @@ def shingle_blocks(documents: DataFrame, width: int, parts: int) -> DataFrame:
                     ids, found, held, hashes = [], [], 0, WordHashes()
         if ids:
             yield as_batch(list(deal(ids, found, parts)))
+        release_memory()
 
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(dealt, BLOCKS)
 
@@ -134,21 +139,27 @@ def joined(rows: list[dict], name: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(row[name] or b"" for row in rows), dtype)
 
 
+def joined_shingles(rows: list[dict]) -> np.ndarray:
+    held = [np.frombuffer(row["shingles"], np.uint8).reshape(8, -1).T for row in rows]
+    return np.ascontiguousarray(np.concatenate(held)).view(">u8").ravel().astype(np.uint64) if held else np.zeros(0, np.uint64)
+
+
 def find_shared(blocks: DataFrame, parts: int) -> DataFrame:
     """Turn shingles that were alone in their lot but not in the corpus into shared ones; pass other blocks on."""
     def matched(table: pa.Table) -> pa.Table:
+        release_memory()
         rows = table.to_pylist()
         out = [row for row in rows if row["kind"] in ("document", "shared")]
         alone = [row for row in rows if row["kind"] == "alone"]
         if alone:
-            shingles = joined(alone, "shingles", np.uint64)
+            shingles = joined_shingles(alone)
             owners = [np.frombuffer(row["owners"], np.uint16) for row in alone]
             sets = np.concatenate([np.frombuffer(row["sets"], np.uint64)[who] for row, who in zip(alone, owners, strict=True)])
             sizes = np.concatenate([np.frombuffer(row["sizes"], np.uint32)[who] for row, who in zip(alone, owners, strict=True)])
             order = np.argsort(shingles, kind="stable")
             shingles, sets, sizes = shingles[order], sets[order], sizes[order]
             start, length = runs(shingles)
-            elsewhere = np.isin(shingles[start], joined([row for row in rows if row["kind"] == "several"], "shingles", np.uint64))
+            elsewhere = np.isin(shingles[start], joined_shingles([row for row in rows if row["kind"] == "several"]))
             shared = np.repeat(elsewhere | (np.minimum.reduceat(sets, start) != np.maximum.reduceat(sets, start)), length)
             out += shared_blocks(sets[shared], sizes[shared], shingles[shared], parts)
         return pa.Table.from_batches([as_batch(out)])
@@ -171,7 +182,7 @@ def candidate_sets(blocks: DataFrame, percent: int) -> DataFrame:
     """set_id, size and sorted shared shingles of the sets that share enough of them to have a partner."""
     def gathered(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        sets, sizes, shingles = joined(rows, "sets", np.uint64), joined(rows, "sizes", np.uint32), joined(rows, "shingles", np.uint64)
+        sets, sizes, shingles = joined(rows, "sets", np.uint64), joined(rows, "sizes", np.uint32), joined_shingles(rows)
         order = np.lexsort((shingles, sets))
         sets, sizes, shingles = sets[order], sizes[order], shingles[order]
         new = np.r_[True, (sets[1:] != sets[:-1]) | (shingles[1:] != shingles[:-1])][:len(sets)]  # copies in several lots

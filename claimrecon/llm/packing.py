@@ -14,23 +14,22 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from claimrecon.llm.encoding import PieceEncoder, batches_by_size, read_definition
+from claimrecon.llm.encoding import PieceEncoder, batches_by_size, read_definition, release_memory
 from claimrecon.operators.sizing import materialize
 
 END_OF_DOCUMENT = b"\0\0\0\0"
 # ASCII punctuation right after a Latin letter or a digit; an apostrophe may belong to what follows it.
 PUNCTUATION = re.compile(rb"[!-&(-/:-@\[-`{-~](?:(?<=[A-Za-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))")
-PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+PIECE = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
 
 class Run(NamedTuple):
@@ -82,11 +81,6 @@ def plan_slots(histogram: Iterable[tuple[int, int]], capacity: int) -> list[Run]
     return runs
 
 
-@lru_cache(maxsize=2)
-def _id_encoder(definition: str) -> PieceEncoder:
-    return PieceEncoder(definition, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
-
-
 def special_strings(definition: str) -> list[bytes]:
     return [token["content"].lower().encode() for token in json.loads(definition)["added_tokens"]]
 
@@ -99,28 +93,35 @@ def split_words(text: bytes, special: list[bytes]) -> list[bytes]:
     return PUNCTUATION.sub(rb" \g<0>", folded).split()
 
 
-def token_pieces(text: Column, tokenizer_file: str, capacity: int) -> Column:
-    """Array of (piece, start, length, ids_crc32): the text's token ids, then id 0, cut at ``capacity``.
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
+    """doc_id, piece, start, length and ids_crc32: each text's token ids, then id 0, cut at ``capacity``.
 
     Words are encoded one by one, which holds for tokenizers that drop white
     space and case and never join letters or digits to punctuation. NULL and '' give the one piece that holds id 0 alone.
+    Encoded words are remembered for as long as a task runs.
     """
     definition = read_definition(tokenizer_file)
     special = special_strings(definition)
 
-    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        encoder, out = _id_encoder(definition), []
-        for batch in batches_by_size((x or b"" for x in texts.cast(pa.binary()).to_pylist())):
-            words = [split_words(x, special) for x in batch]
-            ids = encoder.lookup(word for found in words for word in found)
-            for found in words:
-                stream = memoryview(b"".join(map(ids, found)) + END_OF_DOCUMENT)
-                out.append([{"piece": k, "start": start, "length": min(capacity, len(stream) // 4 - start), "ids_crc32": zlib.crc32(stream[4 * start:4 * (start + capacity)])}
-                            for k, start in enumerate(range(0, len(stream) // 4, capacity))])
-        return pa.array(out, PIECES)
-
-    return pieces(text)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(definition, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
+        for batch in batches:
+            row = 0
+            for texts in batches_by_size(text.as_py() or b"" for text in batch["text"].cast(pa.binary())):
+                words = [split_words(x, special) for x in texts]
+                ids = encoder.lookup(word for found in words for word in found)
+                out = []
+                for row, found in enumerate(words, row):
+                    stream = memoryview(b"".join(map(ids, found)) + END_OF_DOCUMENT)
+                    out += [(row, k, start, min(capacity, len(stream) // 4 - start), zlib.crc32(stream[4 * start:4 * (start + capacity)]))
+                            for k, start in enumerate(range(0, len(stream) // 4, capacity))]
+                row += 1
+                rows, *columns = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows)), *map(pa.array, columns, PIECE.values())], ["doc_id", *PIECE])
+        release_memory()
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(pieces, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
@@ -157,5 +158,4 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
     Other columns of ``documents`` are not read. Rows with a NULL or repeated
     doc_id are packed like any other.
     """
-    found = F.explode(token_pieces(F.col("text"), tokenizer_file, capacity)).alias("p")
-    return pack(documents.select("doc_id", found).select("doc_id", "p.*"), capacity, ["doc_id", "piece", "ids_crc32"])
+    return pack(token_pieces(documents, tokenizer_file, capacity), capacity, ["doc_id", "piece", "ids_crc32"])

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimrecon.llm.encoding import release_memory
+
 KINDS = ("email", "ip", "card", "phone")
 MASK = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"}
 
@@ -243,7 +245,7 @@ def personal_spans(text: Column) -> Column:
             both = sorted([(s, False) for s in plain] + [(s, True) for s in hidden])
             return [{"kind": KINDS[s.kind], "start": s.start, "end": s.end, "disguised": d} for s, d in both]
 
-        return pa.array(map(rows, texts.to_pylist()), fields)
+        return pa.array((rows(text.as_py()) for text in texts), fields)
 
     return spans(text)
 
@@ -252,7 +254,8 @@ def masked(text: Column) -> Column:
     """The text with a mark such as [EMAIL] in place of each identifier; NULL stays NULL."""
     @F.arrow_udf("string")
     def replaced(texts: pa.Array) -> pa.Array:
-        return pa.array((text and mask(text, sum(find(text), [])) for text in texts.to_pylist()), pa.string())
+        release_memory()
+        return pa.array((text and mask(text, sum(find(text), [])) for text in (x.as_py() for x in texts)), pa.string())
 
     return replaced(text)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimrecon.llm.encoding import batches_by_size
+from claimrecon.llm.encoding import batches_by_size, release_memory
 
 SYMBOLS = b"#*$%&|<>"
 NOT_WORD_CHARS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, and all but the first byte of each code point
@@ -111,8 +111,9 @@ def repetition(text: Column, min_repeat: int = 5) -> Column:
     """
     @F.arrow_udf(", ".join(f"{name} long" for name in FIELDS))
     def measured(texts: pa.Array) -> pa.Array:
-        held = (x or b"" for x in texts.cast(pa.binary()).to_pylist())
+        held = (text.as_py() or b"" for text in texts.cast(pa.binary()))
         rows = [measure(batch, min_repeat) for batch in batches_by_size(held, 2 << 20)] or [np.zeros((0, len(FIELDS)), np.int64)]
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(column) for column in np.concatenate(rows).T], FIELDS)
 
     return measured(text)
