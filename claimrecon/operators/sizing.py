@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,21 @@ def scratch_root(spark: SparkSession) -> str | None:
         return spark.conf.get("spark.checkpoint.dir", None)
 
 
+# Whether a query's shuffle files go once it has ended, instead of when Spark's driver next collects garbage.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run meanwhile leave no shuffle files behind; the session's own setting comes back afterwards."""
+    earlier = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, earlier)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 
@@ -65,5 +82,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     if root is None:
         return df
     path = f"{root.rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    with shuffles_removed(spark):  # what they held is in the files now
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
