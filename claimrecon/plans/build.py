@@ -11,15 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimrecon.functions.metrics import default_run_at
-from claimrecon.plans.incremental import build_validity_table
-from claimrecon.plans.summary import monthly_summary
+from claimrecon.plans.incremental import build_summary_table, build_validity_table
 from claimrecon.plans.validity import ValidityInputs
-from claimrecon.sources.sinks import (
-    SUMMARY_TABLE,
-    StoredTable,
-    read_version,
-    write_result_table,
-)
+from claimrecon.sources.sinks import StoredTable, read_version
 from claimrecon.sources.tables import ClaimsTables
 
 BUILD_REPORT_SCHEMA = StructType([
@@ -36,12 +30,10 @@ def reconciliation_build(spark: SparkSession, tables: ClaimsTables, run_at: str
     reader of the tables will see.
     """
     stamp = run_at if run_at is not None else default_run_at()
-    summary = monthly_summary(tables.member_months, tables.core_medical_claim,
-                              tables.calendar, stamp)
     inputs = ValidityInputs(tables.medical_claim, tables.pharmacy_claim, tables.calendar,
                             tables.terminology, tables.provider)
     stored: list[StoredTable] = [
-        write_result_table(summary, SUMMARY_TABLE, prefix, database_location),
+        build_summary_table(spark, tables, stamp, prefix, database_location),
         build_validity_table(spark, inputs, stamp, prefix, database_location),
     ]
     report = [(t.schema_name, t.table_name, read_version(spark, t).count()) for t in stored]

@@ -12,9 +12,10 @@ loses nor double counts rows.
 
 The monthly summary is not additive (distinct people and claims, the
 enrollment join, the month span), and curated claims carry no ingest
-stamp, so it is recomputed in full; rows whose values did not change keep
-their earlier stamp, and the table is rewritten only when something
-changed. The stored outputs are series-month aggregates, small next to the
+stamp. Its version folder therefore holds a fingerprint of each series
+family's input rows. A refresh takes new fingerprints in one pass and
+recomputes only the families whose rows changed; rows whose values did not
+change keep their earlier stamp. The stored outputs are series-month aggregates, small next to the
 claim tables, so rewriting them costs little.
 """
 
@@ -27,14 +28,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from claimrecon.functions.metrics import STAMP_COLUMN, with_validity_rates
+from claimrecon.operators.families import (
+    FAMILY,
+    family_fingerprints,
+    in_families,
+    outside_families,
+)
+from claimrecon.operators.sizing import materialize
 from claimrecon.plans.summary import monthly_summary
 from claimrecon.plans.validity import ValidityInputs, mapping_validity_monthly, validity_counts
 from claimrecon.schemas import (
     MAPPING_VALIDITY_DDL,
+    MONTHLY_SUMMARY_DDL,
+    SERIES_KEYS,
     STATUS_COUNT_COLUMNS,
     VALIDITY_GRAIN,
     project_output,
 )
+from claimrecon.sources.scans import scan_core_claims, scan_member_months
 from claimrecon.sources.sinks import (
     SUMMARY_TABLE,
     VALIDITY_TABLE,
@@ -47,6 +58,7 @@ from claimrecon.sources.tables import ClaimsTables
 
 INGEST_COLUMN = "ingest_datetime"
 HIGH_WATER = "high_water"
+FINGERPRINTS = "fingerprints"
 HIGH_WATER_SCHEMA = StructType([StructField("input_table", StringType()),
                                 StructField("high_water", TimestampNTZType())])
 
@@ -161,24 +173,53 @@ def merge_unchanged_stamps(current: DataFrame, fresh: DataFrame,
                          F.col("c._copy").isNotNull().alias("_unchanged"))
 
 
+def summary_fingerprints(tables: ClaimsTables) -> DataFrame:
+    """Fingerprints of what the monthly summary reads, per series family; the calendar's is a family of its own."""
+    months = tables.calendar.select("full_date", "day", "year_month_int", "year_month", *[F.lit(None).cast("string").alias(c) for c in SERIES_KEYS])
+    return family_fingerprints({"member_months": scan_member_months(tables.member_months),
+                                "core_medical_claim": scan_core_claims(tables.core_medical_claim), "calendar": months})
+
+
+def build_summary_table(spark: SparkSession, tables: ClaimsTables, run_at: str, prefix: str | None = None,
+                        database_location: str | None = None) -> StoredTable:
+    """Full build of the stored monthly summary, recording the fingerprints of its inputs."""
+    fingerprints = materialize(summary_fingerprints(tables), "fingerprints")  # taken before the rows are read
+    summary = monthly_summary(tables.member_months, tables.core_medical_claim, tables.calendar, run_at)
+    return write_result_table(summary, SUMMARY_TABLE, prefix, database_location, sidecars={FINGERPRINTS: fingerprints})
+
+
+def changed_families(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Families whose fingerprint of some input is new, different or gone."""
+    return current.subtract(earlier).union(earlier.subtract(current)).select("input_table", *FAMILY).distinct()
+
+
 def refresh_summary_table(spark: SparkSession, tables: ClaimsTables, run_at: str,
                           prefix: str | None = None,
                           database_location: str | None = None) -> StoredTable:
     """Bring the stored monthly summary up to date with the current inputs.
 
-    Inserted and changed rows carry ``run_at``; unchanged rows keep their
-    stamp; rows of months or series no longer produced disappear. When
-    nothing changed the stored table is not rewritten.
+    Only series families with new, changed or removed input rows are
+    recomputed. Inserted and changed rows carry ``run_at``; unchanged rows
+    keep their stamp; rows of months or series no longer produced disappear.
+    Everything is recomputed if the calendar changed or the stored version has no
+    fingerprints. When no input changed the stored table is not rewritten.
     """
-    fresh = monthly_summary(tables.member_months, tables.core_medical_claim, tables.calendar,
-                            run_at)
     stored = stored_table(spark, SUMMARY_TABLE, prefix)
     if stored is None:
-        return write_result_table(fresh, SUMMARY_TABLE, prefix, database_location)
-    current = spark.table(stored.qualified)
-    merged = merge_unchanged_stamps(current, fresh)
-    changed = merged.where(~F.col("_unchanged")).limit(1).count()
-    if changed == 0 and fresh.count() == current.count():
+        return build_summary_table(spark, tables, run_at, prefix, database_location)
+    fingerprints = materialize(summary_fingerprints(tables), "fingerprints")
+    earlier = read_sidecar(spark, stored, FINGERPRINTS)
+    changed = materialize(changed_families(fingerprints.limit(0) if earlier is None else earlier, fingerprints), "changed_families")
+    if changed.isEmpty():
         return stored
-    return write_result_table(merged.select(*fresh.columns), SUMMARY_TABLE, prefix,
-                              database_location)
+    current = spark.table(stored.qualified)
+    if earlier is None or not changed.where("input_table = 'calendar'").isEmpty():
+        kept, touched, enrollment, claims = current.limit(0), current, tables.member_months, tables.core_medical_claim
+    else:
+        families = changed.select(*FAMILY).distinct()
+        kept, touched = outside_families(current, families), in_families(current, families)
+        enrollment, claims = (in_families(df, families) for df in (tables.member_months, tables.core_medical_claim))
+    fresh = monthly_summary(enrollment, claims, tables.calendar, run_at)
+    merged = merge_unchanged_stamps(touched, fresh).select(*fresh.columns).unionByName(kept)
+    return write_result_table(project_output(merged, MONTHLY_SUMMARY_DDL), SUMMARY_TABLE, prefix, database_location,
+                              sidecars={FINGERPRINTS: fingerprints})

@@ -8,7 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from claimrecon.plans import incremental
 from claimrecon.plans.incremental import (
+    build_summary_table,
     build_validity_table,
     refresh_summary_table,
     refresh_validity_table,
@@ -76,3 +78,28 @@ def test_summary_refresh_keeps_unchanged_stamps(spark, tables):
     unchanged = refresh_summary_table(spark, tables, "2099-01-01", prefix)
     assert unchanged.location == stored.location
     assert spark.table(unchanged.qualified).where(F.col("last_run") == "2099-01-01").count() == 0
+
+
+def test_summary_refresh_recomputes_changed_families_only(spark, tables, monkeypatch):
+    prefix = f"f{uuid.uuid4().hex[:8]}"
+    series = tables.core_medical_claim.where("data_source is not null and person_id is not null").select("data_source", "payer", "plan").first()
+    other = ~(F.col("data_source").eqNullSafe(series[0]) & F.col("payer").eqNullSafe(series[1]) & F.col("plan").eqNullSafe(series[2]))
+    fewer = ClaimsTables(spark, tables.folder, {"member_months": tables.member_months.where(other)})
+    build_summary_table(spark, fewer, OLD, prefix)
+    sources = []
+    whole = incremental.monthly_summary
+
+    def watched(enrollment, claims, *rest):
+        sources.extend(enrollment.union(enrollment.limit(0)).select("data_source", F.coalesce("payer", F.lit("")), F.coalesce("plan", F.lit(""))).distinct().collect())
+        return whole(enrollment, claims, *rest)
+
+    monkeypatch.setattr(incremental, "monthly_summary", watched)
+    stored = refresh_summary_table(spark, tables, NEW, prefix)
+    assert [tuple(r) for r in sources] == [(series[0], series[1] or "", series[2] or "")]
+    monkeypatch.undo()
+    expected = monthly_summary(tables.member_months, tables.core_medical_claim, tables.calendar, NEW)
+    assert diff_multisets(without_stamp(spark.table(stored.qualified)), without_stamp(expected)) == ""
+    assert refresh_summary_table(spark, tables, "2099-01-01", prefix).location == stored.location
+    refresh_summary_table(spark, fewer, NEW, prefix)  # rows that are gone count as a change too
+    gone = monthly_summary(fewer.member_months, tables.core_medical_claim, tables.calendar, NEW)
+    assert diff_multisets(without_stamp(spark.table(stored.qualified)), without_stamp(gone)) == ""
