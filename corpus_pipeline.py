@@ -44,7 +44,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that each kind of text has its target share of the tokens; rows without a doc_id stay."""
+    """Documents repeated or left out so that each kind of text has its target share of the tokens.
+
+    Rows without a doc_id stay. Rows that share one all get the highest number of copies among them.
+    """
     labels = jobs.labelled_domains(jobs.table(spark, sf_dir, "labels"))
     rates = mixed(docs, labels, jobs.TARGET_WEIGHTS, jobs.GROWTH)
     copies = rates.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
@@ -68,6 +71,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table in ``sf_dir``; needs a shared folder in spark.checkpoint.dir."""
+    if scratch_root(spark) is None:
+        raise ValueError("spark.checkpoint.dir must name a shared folder for what the stages write")
     docs = jobs.table(spark, sf_dir, "documents")
     root = f"{scratch_root(spark)}/pipeline-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
