@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimrecon.operators.sizing import broadcast_if_small, fits, materialize
+from claimrecon.operators.sizing import REMOVE_SHUFFLES, broadcast_if_small, fits, materialize
 
 
 def test_fits_reads_at_most_bound_plus_one(spark):
@@ -21,7 +21,9 @@ def test_broadcast_only_under_the_bound(spark):
 
 
 def test_materialize_keeps_rows_and_cuts_lineage(spark):
+    earlier = spark.conf.get(REMOVE_SHUFFLES)
     df = spark.createDataFrame([(1, None), (1, None), (2, "")], "k int, v string")
     staged = materialize(df, "test")
     assert sorted(staged.collect(), key=str) == sorted(df.collect(), key=str)
+    assert spark.conf.get(REMOVE_SHUFFLES) == earlier
     assert "FileScan parquet" in staged._jdf.queryExecution().executedPlan().toString()
