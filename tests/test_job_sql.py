@@ -17,7 +17,7 @@ JOBS = ("raw_core_reconciliation", "completed_paid_monthly", "enrollment_roll_fo
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
-def test_job_equals_reference_sql(spark, data_root, name, tables):
+def test_job_equals_its_sql(spark, data_root, name, tables):
     folder = os.path.join(data_root, tables)
     expected = duck_over(folder).execute(resources.files("claimrecon.plans").joinpath(f"{name}.sql").read_text()).df()
     assert len(expected)
