@@ -31,3 +31,13 @@ def test_only_the_own_code_set_counts(spark):
     found = mapping_validity_monthly(
         spark.createDataFrame(own, MEDICAL), spark.createDataFrame([], PHARMACY), calendar(spark, "2024-01-01", "2024-01-31"), listed, providers)
     assert sorted(tuple(r) for r in found.where("valid_claim_lines = 1").select("data_source", "field_name").collect()) == sorted((f, f) for f in medical)
+
+
+def test_empty_codes_count_alike_in_small_and_large_sets(spark):
+    """A set that lists '' twice makes each line without a code count twice, however the set is looked up."""
+    listed = spark.createDataFrame([("icd_10_cm", ""), ("icd_10_cm", ""), ("icd_10_cm", "A")], TERMINOLOGY)
+    lines = spark.createDataFrame([medical_line(line_date="2024-01-05", diagnosis_code_1=code) for code in ("", None, "A", "B")], MEDICAL)
+    for bound in (0, 1_000_000):
+        found = mapping_validity_monthly(lines, spark.createDataFrame([], PHARMACY), calendar(spark, "2024-01-01", "2024-01-31"), listed,
+                                         spark.createDataFrame([], PROVIDER), max_broadcast_codes=bound).where("field_name = 'diagnosis_code_1'").first()
+        assert (found["null_claim_lines"], found["valid_claim_lines"], found["invalid_claim_lines"]) == (3, 1, 1)
