@@ -15,8 +15,10 @@ enrollment join, the month span), and curated claims carry no ingest
 stamp. Its version folder therefore holds a fingerprint of each series
 family's input rows. A refresh takes new fingerprints in one pass and
 recomputes only the families whose rows changed; rows whose values did not
-change keep their earlier stamp. The stored outputs are series-month aggregates, small next to the
-claim tables, so rewriting them costs little.
+change keep their earlier stamp.
+
+Both outputs are stored in parts, validity by month and the summary by bucket
+of series families. A refresh reads and writes the parts it touches only.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from claimrecon.functions.metrics import STAMP_COLUMN, with_validity_rates
 from claimrecon.operators.families import (
     FAMILY,
+    family_bucket,
     family_fingerprints,
     in_families,
     outside_families,
@@ -45,14 +48,15 @@ from claimrecon.schemas import (
     VALIDITY_GRAIN,
     project_output,
 )
+from claimrecon.sources.parts import part_names, read_parts, replace_parts
 from claimrecon.sources.scans import scan_core_claims, scan_member_months
 from claimrecon.sources.sinks import (
     SUMMARY_TABLE,
     VALIDITY_TABLE,
     StoredTable,
     read_sidecar,
+    read_version,
     stored_table,
-    write_result_table,
 )
 from claimrecon.sources.tables import ClaimsTables
 
@@ -92,8 +96,7 @@ def build_validity_table(spark: SparkSession, inputs: ValidityInputs, run_at: st
                                       run_at)
     marks = high_water_marks(spark, {"medical_claim": inputs.medical_claim,
                                      "pharmacy_claim": inputs.pharmacy_claim})
-    return write_result_table(result, VALIDITY_TABLE, prefix, database_location,
-                              sidecars={HIGH_WATER: marks})
+    return replace_parts(result, VALIDITY_TABLE, F.col("year_month_int"), None, prefix, database_location, {HIGH_WATER: marks})
 
 
 def refresh_validity_table(spark: SparkSession, inputs: ValidityInputs, run_at: str,
@@ -106,7 +109,7 @@ def refresh_validity_table(spark: SparkSession, inputs: ValidityInputs, run_at:
     """
     stored = stored_table(spark, VALIDITY_TABLE, prefix)
     marks = None if stored is None else read_sidecar(spark, stored, HIGH_WATER)
-    if stored is None or marks is None:
+    if stored is None or stored.pieces is None or marks is None:
         return build_validity_table(spark, inputs, run_at, prefix, database_location)
     previous = {r["input_table"]: r[HIGH_WATER] for r in marks.collect()}
 
@@ -121,14 +124,12 @@ def refresh_validity_table(spark: SparkSession, inputs: ValidityInputs, run_at:
              "pharmacy_claim": newer(inputs.pharmacy_claim, "pharmacy_claim")}
     if all(df.limit(1).count() == 0 for df in fresh.values()):
         return stored
-    delta = validity_counts(ValidityInputs(fresh["medical_claim"], fresh["pharmacy_claim"],
-                                           inputs.calendar, inputs.terminology,
-                                           inputs.provider))
-    current = spark.table(stored.qualified)
-    merged = merge_validity_counts(current, delta, run_at)
-    new_marks = high_water_marks(spark, fresh, previous)
-    return write_result_table(merged, VALIDITY_TABLE, prefix, database_location,
-                              sidecars={HIGH_WATER: new_marks})
+    delta = materialize(validity_counts(ValidityInputs(
+        fresh["medical_claim"], fresh["pharmacy_claim"], inputs.calendar, inputs.terminology, inputs.provider)), "new_counts")
+    months = part_names(delta, F.col("year_month_int"))
+    merged = merge_validity_counts(read_parts(spark, stored, months), delta, run_at)
+    return replace_parts(merged, VALIDITY_TABLE, F.col("year_month_int"), months, prefix, database_location,
+                         {HIGH_WATER: high_water_marks(spark, fresh, previous)})
 
 
 def merge_validity_counts(current: DataFrame, delta: DataFrame, run_at: str) -> DataFrame:
@@ -185,7 +186,7 @@ def build_summary_table(spark: SparkSession, tables: ClaimsTables, run_at: str,
     """Full build of the stored monthly summary, recording the fingerprints of its inputs."""
     fingerprints = materialize(summary_fingerprints(tables), "fingerprints")  # taken before the rows are read
     summary = monthly_summary(tables.member_months, tables.core_medical_claim, tables.calendar, run_at)
-    return write_result_table(summary, SUMMARY_TABLE, prefix, database_location, sidecars={FINGERPRINTS: fingerprints})
+    return replace_parts(summary, SUMMARY_TABLE, family_bucket(), None, prefix, database_location, {FINGERPRINTS: fingerprints})
 
 
 def changed_families(earlier: DataFrame, current: DataFrame) -> DataFrame:
@@ -212,14 +213,16 @@ def refresh_summary_table(spark: SparkSession, tables: ClaimsTables, run_at: str
     changed = materialize(changed_families(fingerprints.limit(0) if earlier is None else earlier, fingerprints), "changed_families")
     if changed.isEmpty():
         return stored
-    current = spark.table(stored.qualified)
-    if earlier is None or not changed.where("input_table = 'calendar'").isEmpty():
+    if stored.pieces is None or earlier is None or not changed.where("input_table = 'calendar'").isEmpty():
+        buckets, current = None, read_version(spark, stored)
         kept, touched, enrollment, claims = current.limit(0), current, tables.member_months, tables.core_medical_claim
     else:
         families = changed.select(*FAMILY).distinct()
+        buckets = part_names(families, family_bucket(payer="payer_k", plan="plan_k"))
+        current = read_parts(spark, stored, buckets)
         kept, touched = outside_families(current, families), in_families(current, families)
         enrollment, claims = (in_families(df, families) for df in (tables.member_months, tables.core_medical_claim))
     fresh = monthly_summary(enrollment, claims, tables.calendar, run_at)
     merged = merge_unchanged_stamps(touched, fresh).select(*fresh.columns).unionByName(kept)
-    return write_result_table(project_output(merged, MONTHLY_SUMMARY_DDL), SUMMARY_TABLE, prefix, database_location,
-                              sidecars={FINGERPRINTS: fingerprints})
+    return replace_parts(project_output(merged, MONTHLY_SUMMARY_DDL), SUMMARY_TABLE, family_bucket(), buckets, prefix,
+                         database_location, {FINGERPRINTS: fingerprints})

@@ -34,13 +34,14 @@ from claimrecon.operators.validity import (
     wanted_sets,
 )
 from claimrecon.schemas import MAPPING_VALIDITY_DDL, VALIDITY_GRAIN, project_output
+from claimrecon.sources.parts import part_names, read_parts, replace_parts
 from claimrecon.sources.scans import (
     listed_codes,
     scan_code_sets,
     scan_input_medical,
     scan_input_pharmacy,
 )
-from claimrecon.sources.sinks import VALIDITY_TABLE, stored_table, write_result_table
+from claimrecon.sources.sinks import VALIDITY_TABLE, stored_table
 
 
 def read_claim_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -68,8 +69,8 @@ def upsert_validity(updates: DataFrame, run_at: str, prefix: str | None = None,
                     database_location: str | None = None) -> None:
     """Replace the stored rows of the updated groups; add new groups.
 
-    Groups match on the grain with NULL equal to NULL. The stored table is
-    switched to the merged copy in one step.
+    Groups match on the grain with NULL equal to NULL. Only months with
+    updates are read and written; they become current in one step.
     """
     spark = updates.sparkSession
     updates = updates.persist()
@@ -78,16 +79,14 @@ def upsert_validity(updates: DataFrame, run_at: str, prefix: str | None = None,
             return
         fresh = project_output(run_stamp(with_validity_rates(updates), run_at),
                                MAPPING_VALIDITY_DDL)
-        stored = stored_table(spark, VALIDITY_TABLE, prefix)
-        if stored is None:
-            merged = fresh
-        else:
-            current = spark.table(stored.qualified)
+        stored, months = stored_table(spark, VALIDITY_TABLE, prefix), None
+        if stored is not None and stored.pieces is not None:
+            months = part_names(updates, F.col("year_month_int"))
             keys = fresh.select(*[F.col(k).alias(f"_u_{k}") for k in VALIDITY_GRAIN])
             cond = reduce(lambda a, b: a & b,
                           [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in VALIDITY_GRAIN])
-            merged = current.join(keys, cond, "left_anti").unionByName(fresh)
-        write_result_table(merged, VALIDITY_TABLE, prefix, database_location)
+            fresh = read_parts(spark, stored, months).join(keys, cond, "left_anti").unionByName(fresh)
+        replace_parts(project_output(fresh, MAPPING_VALIDITY_DDL), VALIDITY_TABLE, F.col("year_month_int"), months, prefix, database_location)
     finally:
         updates.unpersist()
 
