@@ -3,9 +3,11 @@
     python -m claimrecon build   --input FOLDER [--run-at STAMP] [--prefix P]
     python -m claimrecon refresh --input FOLDER [--run-at STAMP] [--prefix P]
     python -m claimrecon check   --input FOLDER
+    python -m claimrecon check   --stored [--prefix P]
     python -m claimrecon export  --input FOLDER --output FOLDER
 
-FOLDER holds the input tables as ``<table>.parquet``. Session settings
+FOLDER holds the input tables as ``<table>.parquet``. ``check --stored`` tests
+the outputs as they were last stored instead of computing them anew. Session settings
 (master, shuffle partitions, ``spark.checkpoint.dir``, warehouse) come from
 ``spark-submit`` or ``spark-defaults.conf``.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimrecon.functions.metrics import default_run_at
 from claimrecon.operators.checks import output_checks
@@ -23,20 +25,39 @@ from claimrecon.plans.build import reconciliation_build
 from claimrecon.plans.incremental import refresh_summary_table, refresh_validity_table
 from claimrecon.plans.summary import monthly_summary
 from claimrecon.plans.validity import ValidityInputs, mapping_validity_monthly
-from claimrecon.sources.sinks import export_result_csv
+from claimrecon.sources.sinks import (
+    SUMMARY_TABLE,
+    VALIDITY_TABLE,
+    export_result_csv,
+    read_result_table,
+)
 from claimrecon.sources.tables import ClaimsTables
 
 
+def passed(results: DataFrame) -> int:
+    """Show the outcome of the data tests; the exit code is 1 if one failed."""
+    rows = results.collect()  # one per test
+    for row in rows:
+        print(*row, sep="\t")
+    return int(not all(row["passed"] for row in rows))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="claimrecon", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=("build", "refresh", "check", "export"))
-    parser.add_argument("--input", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--input", help="folder holding <table>.parquet")
+    parser.add_argument("--stored", action="store_true", help="check the stored outputs")
     parser.add_argument("--run-at", default=None, help="run stamp; default: now, in UTC")
     parser.add_argument("--prefix", default=None, help="schema prefix: <prefix>_data_quality")
     parser.add_argument("--output", default=None, help="export folder (must not exist)")
     args = parser.parse_args(argv)
+    from_store = args.command == "check" and args.stored
+    if not args.input and not from_store:
+        parser.error("--input is needed")
 
     spark = SparkSession.builder.appName(f"claimrecon-{args.command}").getOrCreate()
+    if from_store:
+        return passed(output_checks(*[read_result_table(spark, table, args.prefix) for table in (SUMMARY_TABLE, VALIDITY_TABLE)]))
     tables = ClaimsTables(spark, args.input)
     run_at = args.run_at or default_run_at()
     if args.command == "build":
@@ -53,10 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         validity = mapping_validity_monthly(tables.medical_claim, tables.pharmacy_claim,
                                             tables.calendar, tables.terminology,
                                             tables.provider, run_at)
-        results = output_checks(summary, validity)
-        results.show(50, truncate=False)
-        if results.where("not passed").limit(1).count():
-            return 1
+        return passed(output_checks(summary, validity))
     else:
         if not args.output:
             parser.error("export needs --output")
