@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from claimrecon.functions.metrics import run_stamp, with_validity_rates
 from claimrecon.operators.periods import align_lines
 from claimrecon.operators.rules import FIELD_RULES
+from claimrecon.operators.sizing import adaptive_plans
 from claimrecon.operators.validity import (
     MAX_BROADCAST_CODES,
     OBSERVATION_KEYS,
@@ -105,9 +106,14 @@ def start_validity_stream(spark: SparkSession, medical_folder: str, pharmacy_fol
         read_claim_stream(spark, medical_folder, medical_schema, files_per_trigger),
         read_claim_stream(spark, pharmacy_folder, pharmacy_schema, files_per_trigger),
         calendar, terminology, provider)
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        with adaptive_plans(batch.sparkSession):
+            upsert_validity(batch, run_at, prefix)
+
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _batch_id: upsert_validity(batch, run_at, prefix)))
+              .foreachBatch(store))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
