@@ -18,7 +18,10 @@ from claimrecon.llm.near_duplicates import near_duplicates
 from claimrecon.llm.packing import pack_documents
 from claimrecon.llm.personal_data import masked
 from claimrecon.llm.repetition import keeps, repetition
-from claimrecon.operators.sizing import materialize, scratch_root
+from claimrecon.operators.sizing import broadcast_if_small, materialize, scratch_root
+
+# Bitmaps of 4 KB that may be broadcast to every task, each for up to 32,768 rows.
+MAX_BROADCAST_BITMAPS = 20_000
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +29,18 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.where(keeps(repetition(F.col("text"))))
 
 
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` except those whose ``_row`` is in ``dropped``.
+
+    Every task gets the dropped numbers as bitmaps, so that no text is shuffled to find its row's number.
+    """
+    bucket, position = F.bitmap_bucket_number("_row"), F.bitmap_bit_position("_row")
+    bitmaps = materialize(dropped.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits")), "dropped")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_bucket", bucket).join(broadcast_if_small(bitmaps, MAX_BROADCAST_BITMAPS), "_bucket", "left")
+    return marked.where(F.coalesce(F.getbit(byte, (position % 8).cast("int")), F.lit(0)) == 0).select(*rows.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group, the one with the smallest doc_id; doc_ids may repeat or be NULL."""
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
@@ -34,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
     kept = groups.groupBy("component_id").agg(first.alias("_row"))
     others = groups.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    return without_rows(rows, others).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,3 +53,25 @@ def test_near_duplicates_are_dropped_by_row_where_doc_ids_repeat(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert Counter(map(tuple, kept)) == Counter([(3, same + " end"), (8, other), (None, third)])
+
+
+def test_rows_are_dropped_by_number_without_a_shuffle(spark, tmp_path):
+    numbers = [0, 1, 7, 8, 9, 32767, 32768, 32769, 65536, 2**33, 2**33 + 1, 5 * 2**33 + 40000]
+    gone = numbers[1::2]
+    spark.createDataFrame([(n, f"text {n}") for n in numbers], "_row long, text string").write.parquet(f"{tmp_path}/rows")
+    spark.createDataFrame([(n,) for n in gone], "_row long").write.parquet(f"{tmp_path}/gone")
+    kept = corpus_pipeline.without_rows(spark.read.parquet(f"{tmp_path}/rows"), spark.read.parquet(f"{tmp_path}/gone"))
+    assert sorted(map(tuple, kept.collect())) == [(n, f"text {n}") for n in numbers[::2]]
+
+
+def test_texts_stay_in_place_when_near_duplicates_are_dropped(spark):
+    docs = spark.createDataFrame([(k, f"one text of many, number {k // 2}") for k in range(40)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 40, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
